@@ -65,7 +65,7 @@ def normalise(rows, digits: int = 6):
         if isinstance(v, (list, tuple)):
             return tuple(norm(x) for x in v)
         if isinstance(v, dict):
-            return tuple(sorted((k, norm(x)) for k, x in v.items()))
+            return tuple(norm(x) for x in v.values())
         if hasattr(v, "asDict"):
             return norm(tuple(v))
         return v
