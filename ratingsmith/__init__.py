@@ -14,3 +14,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise the package's functions by value into Python tasks.
+
+    Pandas kernels and streaming state functions defined here then run on
+    executors that do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
