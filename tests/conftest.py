@@ -70,3 +70,32 @@ def normalise(rows, digits: int = 6):
             return norm(tuple(v))
         return v
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3) + 0.0
+    if isinstance(v, (list, tuple)):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def assert_same_rows(got, want, tol: float = 1e-7):
+    """Equal multisets of rows, floats compared with an absolute tolerance."""
+    import math
+
+    a = sorted((_coarse(r) for r in normalise(got, 12)), key=repr)
+    b = sorted((_coarse(r) for r in normalise(want, 12)), key=repr)
+    assert len(a) == len(b), (len(a), len(b))
+    full_a = sorted(normalise(got, 12), key=lambda r: repr(_coarse(r)))
+    full_b = sorted(normalise(want, 12), key=lambda r: repr(_coarse(r)))
+
+    def close(x, y):
+        if isinstance(x, float) and isinstance(y, float):
+            return math.isclose(x, y, rel_tol=tol, abs_tol=tol) or (math.isnan(x) and math.isnan(y))
+        if isinstance(x, tuple) and isinstance(y, tuple):
+            return len(x) == len(y) and all(close(p, q) for p, q in zip(x, y))
+        return x == y
+
+    for x, y in zip(full_a, full_b):
+        assert close(x, y), (x, y)
