@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsmith.operators import history, ratings_quality
-from ratingsmith.plans.sqltext import EVENTS_PARSED, HISTORY_PARSED
+from ratingsmith.plans.sqltext import EVENTS_PARSED, HISTORY_PARSED, strip
 from ratingsmith.sources import tables
 from ratingsmith.sources.history_lists import parse_history_lists as parse_lists
 from ratingsmith.sources.logs import parse_events
@@ -76,3 +76,30 @@ WITH {EVENTS_PARSED}, {HISTORY_PARSED}, u AS (
 SELECT user_id, list({{'product_id': product_id, 'score': score}} ORDER BY rn) AS history
 FROM r WHERE rn <= 21 GROUP BY user_id
 """
+
+
+# Each user's 21 newest valid events, newest first.
+USER_HISTORY_SQL = f"""
+WITH {EVENTS_PARSED}, r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC, event_id DESC) AS rn
+  FROM events_sql
+)
+SELECT user_id, list({{'product_id': product_id, 'score': score}} ORDER BY rn) AS history
+FROM r WHERE rn <= 21 GROUP BY user_id
+"""
+
+# Per product: valid events and their mean score.
+STREAM_RATING_COUNTS_SQL = f"""
+WITH {EVENTS_PARSED}
+SELECT product_id, count(*) AS events, avg(score) AS avg_score FROM events_sql GROUP BY product_id
+"""
+
+# Every marked record with a non-empty payload, keyed by the payload's first field.
+LOG_EXTRACT_SQL = f"""
+WITH p AS (
+  SELECT log_offset, {strip("split_part(value, 'PRODUCT_RATING_PREFIX:', 2)")} AS payload
+  FROM log_records WHERE value IS NOT NULL AND contains(value, 'PRODUCT_RATING_PREFIX:')
+)
+SELECT log_offset, {strip("split_part(payload, '|', 1)")} AS record_key, payload
+FROM p WHERE length(payload) > 0
+"""
