@@ -29,3 +29,28 @@ def test_history_and_counts_streams(spark, odd_dir):
 def test_online_job_restart_equals_batch(spark, odd_dir):
     want = duck_for(odd_dir).execute(online.ONLINE_RECS_SQL).fetchall()
     assert_same_rows(streams.online_job_restart(spark, odd_dir).collect(), want)
+
+
+def test_history_update_keeps_newest_across_chunks():
+    import pandas as pd
+
+    from ratingsmith.streaming.state import history_updater
+
+    class FakeState:
+        exists = False
+        get = None
+
+        def update(self, row):
+            self.exists, self.get = True, row
+
+    update = history_updater(3)
+    state = FakeState()
+    chunks = [pd.DataFrame({"product_id": [1, 2], "score": [1.0, 2.0], "event_ts": [10, 30],
+                            "event_id": [1, 2]}),
+              pd.DataFrame({"product_id": [3, 4], "score": [3.0, 4.0], "event_ts": [20, 30],
+                            "event_id": [3, 4]})]
+    out = next(update((7,), iter(chunks), state))
+    assert out["product_ids"][0] == [4, 2, 3]
+    late = [pd.DataFrame({"product_id": [5, 6], "score": [5.0, 6.0], "event_ts": [5, 25], "event_id": [5, 6]})]
+    out = next(update((7,), iter(late), state))
+    assert out["product_ids"][0] == [4, 2, 6]
