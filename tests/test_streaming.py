@@ -54,3 +54,24 @@ def test_history_update_keeps_newest_across_chunks():
     late = [pd.DataFrame({"product_id": [5, 6], "score": [5.0, 6.0], "event_ts": [5, 25], "event_id": [5, 6]})]
     out = next(update((7,), iter(late), state))
     assert out["product_ids"][0] == [4, 2, 6]
+
+
+def test_batch_folders_and_snapshots(spark, tmp_path):
+    import os
+
+    from ratingsmith.streaming.jobs import latest_per_key, write_batch
+
+    out = str(tmp_path / "lists")
+    want = {}
+    for folder in range(1, 8):
+        rows = [(u, folder * 10 + u) for u in range(folder % 3, 6, 2)]
+        want.update(dict(rows))
+        write_batch(spark.createDataFrame(rows, "user_id bigint, value bigint"), out, folder, "user_id",
+                    snapshot_every=2)
+    # A retried batch replaces its folder and its snapshot with the same content.
+    rows = [(u, 6 * 10 + u) for u in range(0, 6, 2)]
+    write_batch(spark.createDataFrame(rows, "user_id bigint, value bigint"), out, 6, "user_id",
+                snapshot_every=2)
+    assert sorted(os.listdir(os.path.join(out, "_snapshots"))) == ["upto=2", "upto=4", "upto=6"]
+    got = {r.user_id: r.value for r in latest_per_key(spark, out, "user_id").collect()}
+    assert got == want
