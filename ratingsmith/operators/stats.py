@@ -129,3 +129,28 @@ def approx_distinct_raters(ratings: DataFrame, tz: str = "UTC", rsd: float = 0.0
     dated = with_year_month(ratings.select("user_id", "product_id", "rated_at"), tz)
     return dated.groupBy("yearmonth", "product_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("raters_estimate"))
+
+
+def product_month_grain(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Rows and score sums per ``(product_id, yearmonth)``; ``yearmonth`` null without a time.
+
+    One scan of the ratings feeds every per-product and per-month total:
+    the grain has at most products x months rows, whatever the rating
+    volume.
+    """
+    return (ratings.select("product_id", "score", year_month(F.col("rated_at"), tz).alias("yearmonth"))
+            .groupBy("product_id", "yearmonth")
+            .agg(F.count(F.lit(1)).alias("count"), F.sum("score").alias("score_sum")))
+
+
+def grain_rating_counts(grain: DataFrame) -> DataFrame:
+    return grain.groupBy("product_id").agg(F.sum("count").alias("count"))
+
+
+def grain_monthly_rating_counts(grain: DataFrame) -> DataFrame:
+    return (grain.where(F.col("yearmonth").isNotNull()).select("product_id", "count", "yearmonth")
+            .orderBy(F.desc("yearmonth"), F.desc("count"), F.asc("product_id")))
+
+
+def grain_average_scores(grain: DataFrame) -> DataFrame:
+    return grain.groupBy("product_id").agg((F.sum("score_sum") / F.sum("count")).alias("avg"))

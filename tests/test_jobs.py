@@ -48,3 +48,18 @@ def test_keyed_layout_has_disjoint_file_ranges(spark, odd_dir, tmp_path):
         ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
     ranges.sort()
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_statistics_tables_equal_reports(spark, odd_dir, tmp_path):
+    from ratingsmith.plans import statistics as st
+    from tests.conftest import assert_same_rows
+
+    out = str(tmp_path / "stats_odd")
+    jobs.statistics(spark, odd_dir, out)
+    for table, report in [("rate_more_products", st.rating_counts),
+                          ("rate_more_recently_products", st.monthly_rating_counts),
+                          ("average_products", st.average_scores)]:
+        written = spark.read.parquet(os.path.join(out, table))
+        expected = report(spark, odd_dir)
+        assert written.columns == expected.columns
+        assert_same_rows(written.collect(), expected.collect(), tol=1e-9)
