@@ -52,7 +52,8 @@ TOP_SIMILAR_CANDIDATES_SQL = f"WITH {_CANDIDATES} SELECT * FROM top"
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's candidates scored against the user's 21 latest events."""
     events, edges, rated = _inputs(spark, data_dir)
-    history = online.latest_events(events)
+    # Bounded (21 rows per user) and used twice: materialised once.
+    history = online.latest_events(events).checkpoint(eager=True)
     candidates = online.top_similar_candidates(online.triggers_of(history), edges, rated)
     return online.candidate_scores(candidates, history, edges)
 
