@@ -96,3 +96,18 @@ def test_neighbour_edges(spark):
     ], "product_id bigint, recs array<struct<product_id:bigint,score:double>>")
     got = sorted(tuple(r) for r in neighbour_edges(neighbours).collect())
     assert got == [(1, 2, 0.9), (2, 1, 0.9)]
+
+
+def test_kafka_records_map_to_log_records(spark):
+    import datetime
+
+    from ratingsmith.sources.topics import from_kafka_records, partitioned_offset
+
+    ts = datetime.datetime(2020, 12, 1)
+    raw = spark.createDataFrame(
+        [(b"7", f"x {MARK}7|101|4.5|1580511599".encode(), "log", 3, 42, ts)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    records = from_kafka_records(raw)
+    events = parse_events(records).collect()
+    assert [(e.event_id, e.user_id, e.product_id) for e in events] == [(42, 7, 101)]
+    assert partitioned_offset(records).first().log_offset == 42 * 65536 + 3
