@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingsmith.operators import history, ratings_quality
 from ratingsmith.plans.sqltext import EVENTS_PARSED, HISTORY_PARSED, strip
+from ratingsmith.session import workspace
 from ratingsmith.sources import tables
+from ratingsmith.sources.sinks import latest_per_key, write_batch
 from ratingsmith.sources.history_lists import parse_history_lists as parse_lists
 from ratingsmith.sources.logs import parse_events
 from ratingsmith.sources.neighbours import neighbour_edges as flatten_neighbours
@@ -61,8 +63,19 @@ SELECT user_id, product_id, bool_or(s) AS in_store, bool_or(e) AS in_stream FROM
 
 
 def merge_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported lists updated with the log's newer rating events, cut to 21."""
-    return history.merge_recent_history(parse_history_lists(spark, data_dir), events(spark, data_dir))
+    """Exported lists updated with the log's newer rating events, cut to 21.
+
+    The lists table is upserted: the exported lists are its base version and
+    only users with new events get a newer version, so every other user's
+    list is left as it was.  Returns the table read back.
+    """
+    out = workspace(spark, "merge_recent_history")
+    entries = parse_history_lists(spark, data_dir)
+    new_events = events(spark, data_dir)
+    write_batch(history.first_entries(entries), out, 0, "user_id")
+    touched = entries.join(new_events.select("user_id").distinct(), "user_id", "left_semi")
+    write_batch(history.merge_recent_history(touched, new_events), out, 1, "user_id")
+    return latest_per_key(spark, out, "user_id")
 
 
 MERGE_RECENT_HISTORY_SQL = f"""

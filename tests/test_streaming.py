@@ -59,7 +59,7 @@ def test_history_update_keeps_newest_across_chunks():
 def test_batch_folders_and_snapshots(spark, tmp_path):
     import os
 
-    from ratingsmith.streaming.jobs import latest_per_key, write_batch
+    from ratingsmith.sources.sinks import latest_per_key, write_batch
 
     out = str(tmp_path / "lists")
     want = {}
