@@ -32,6 +32,9 @@ def build_session(app_name: str = "ratingsmith", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpoint files of DataFrames that are no longer referenced are
+        # deleted by Spark's cleaner instead of accumulating on shared storage.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
