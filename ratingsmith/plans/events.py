@@ -116,3 +116,21 @@ WITH p AS (
 SELECT log_offset, {strip("split_part(payload, '|', 1)")} AS record_key, payload
 FROM p WHERE length(payload) > 0
 """
+
+
+def event_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of arrival: valid events, events over an hour late, and the largest lag."""
+    arrivals = parse_events(tables.log_records(spark, data_dir), keep=("logged_at",))
+    return ratings_quality.event_lag_by_day(arrivals, late_after_seconds=3600)
+
+
+EVENT_LAG_REPORT_SQL = f"""
+WITH {EVENTS_PARSED}, a AS (
+  SELECT e.event_ts, CAST(floor(epoch(l.logged_at)) AS BIGINT) AS arrived
+  FROM events_sql e JOIN log_records l ON l.log_offset = e.event_id
+)
+SELECT CAST(strftime(make_timestamp(arrived * 1000000), '%Y%m%d') AS INTEGER) AS day,
+       count(*) AS events, count(*) FILTER (WHERE arrived - event_ts > 3600) AS late_events,
+       max(arrived - event_ts) AS max_lag_seconds
+FROM a GROUP BY day
+"""

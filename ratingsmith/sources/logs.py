@@ -44,11 +44,12 @@ def extract_payloads(records: DataFrame) -> DataFrame:
                     "payload"))
 
 
-def parse_events(records: DataFrame) -> DataFrame:
+def parse_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid rating events of ``log_records`` rows; everything else is dropped.
 
     ``event_id`` is the record's log offset, so a repeated delivery is a
-    separate event with its own id.
+    separate event with its own id.  ``keep`` names record columns (such
+    as ``logged_at``) to carry along.
     """
     parts = split_fields(raw_payload(F.col("value")), r"\|")
     n_fields = F.coalesce(F.size(parts), F.lit(0))
@@ -59,7 +60,8 @@ def parse_events(records: DataFrame) -> DataFrame:
         parse_integer(field(parts, 2)).alias("product_id"),
         parse_decimal(field(parts, 3)).alias("score"),
         parse_integer(field(parts, 4)).alias("event_ts"),
+        *keep,
     )
     valid = ((F.col("n_fields") >= 4) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
              & F.col("score").isNotNull() & F.col("event_ts").isNotNull())
-    return parsed.where(valid).select(*EVENT_COLUMNS)
+    return parsed.where(valid).select(*EVENT_COLUMNS, *keep)
