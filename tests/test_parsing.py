@@ -34,6 +34,7 @@ def test_catalogue_lines(spark):
 
 
 def test_rating_lines(spark):
+    # Made-up export lines for the test, several deliberately malformed.
     lines = spark.createDataFrame([
         (1, "7,101,4.5,1580511599"), (2, " 7 , 101 , 4 , 1580511599 \r"), (3, "7,101,4,5"),
         (4, "7,101,n/a,1"), (5, "7,101,,1"), (6, "7,101,3"), (7, ""), (8, "7,101,3,9,extra"),
@@ -81,6 +82,7 @@ def test_log_events(spark):
 
 
 def test_history_lists(spark):
+    # Made-up exported lists for the test, with malformed entries.
     lists = spark.createDataFrame([
         ("userId:7", [" 101 : 4.5 ", "102", "103:", "x:1", "101:3"]),
         ("userId:8", []),
@@ -90,6 +92,7 @@ def test_history_lists(spark):
 
 
 def test_neighbour_edges(spark):
+    # Made-up neighbour lists for the test.
     neighbours = spark.createDataFrame([
         (1, [(2, 0.7), (2, 0.9), (None, 0.8), (3, None)]),
         (2, [(1, 0.9)]),
@@ -104,6 +107,7 @@ def test_kafka_records_map_to_log_records(spark):
     from ratingsmith.sources.topics import from_kafka_records, partitioned_offset
 
     ts = datetime.datetime(2020, 12, 1)
+    # A made-up topic record for the test.
     raw = spark.createDataFrame(
         [(b"7", f"x {MARK}7|101|4.5|1580511599".encode(), "log", 3, 42, ts)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
