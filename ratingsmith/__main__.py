@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from ratingsmith.plans.catalog import RUNNABLE
 from ratingsmith.session import build_session
 
 
+def run(spark: SparkSession, name: str, data_dir: str, out: str | None = None, show: int = 20) -> None:
+    """Run report or job ``name`` over ``data_dir``; write the result to ``out`` or show it."""
+    result = RUNNABLE[name](spark, data_dir)
+    if out:
+        result.write.mode("overwrite").parquet(out)
+    else:
+        result.show(show)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m ratingsmith", description=__doc__)
     parser.add_argument("name", choices=sorted(RUNNABLE), metavar="NAME",
@@ -23,12 +34,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"ratingsmith-{args.name}", master=args.master)
-    result = RUNNABLE[args.name](spark, args.data_dir)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(args.show)
-    spark.stop()
+    try:
+        run(spark, args.name, args.data_dir, args.out, args.show)
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":

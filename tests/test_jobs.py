@@ -63,3 +63,14 @@ def test_statistics_tables_equal_reports(spark, odd_dir, tmp_path):
         expected = report(spark, odd_dir)
         assert written.columns == expected.columns
         assert_same_rows(written.collect(), expected.collect(), tol=1e-9)
+
+
+def test_command_line_run_writes_the_result(spark, sf0001, tmp_path):
+    from ratingsmith.__main__ import run
+    from ratingsmith.plans import statistics
+
+    out = str(tmp_path / "counts")
+    run(spark, "rating_counts", sf0001, out=out)
+    written = spark.read.parquet(out)
+    assert written.exceptAll(statistics.rating_counts(spark, sf0001)).count() == 0
+    assert written.count() == statistics.rating_counts(spark, sf0001).count()
