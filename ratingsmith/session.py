@@ -30,8 +30,6 @@ def build_session(app_name: str = "ratingsmith", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Size post-shuffle partitions by bytes, not by the number of cores.
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         # Checkpoint files of DataFrames that are no longer referenced are
