@@ -75,3 +75,15 @@ def test_batch_folders_and_snapshots(spark, tmp_path):
     assert sorted(os.listdir(os.path.join(out, "_snapshots"))) == ["upto=2", "upto=4", "upto=6"]
     got = {r.user_id: r.value for r in latest_per_key(spark, out, "user_id").collect()}
     assert got == want
+
+
+def test_offset_waves_cover_every_record_once(spark, odd_dir):
+    from ratingsmith.sources import tables
+    from ratingsmith.sources.replay import offset_waves
+
+    records = tables.log_records(spark, odd_dir)
+    waves = offset_waves(records, 3)
+    assert len(waves) == 3
+    union = waves[0].unionByName(waves[1]).unionByName(waves[2])
+    assert union.count() == records.count()
+    assert union.select("log_offset").distinct().count() == records.count()
