@@ -54,7 +54,10 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     events, edges, rated = _inputs(spark, data_dir)
     # Bounded (21 rows per user) and used twice: materialised once.
     history = online.latest_events(events).checkpoint(eager=True)
-    candidates = online.top_similar_candidates(online.triggers_of(history), edges, rated)
+    triggers = online.triggers_of(history)
+    # One trigger per user, each with at most the longest stored list of neighbours.
+    bound = triggers.count() * online.longest_list(edges)
+    candidates = online.top_similar_candidates(triggers, edges, rated, rows_bound=bound)
     return online.candidate_scores(candidates, history, edges)
 
 
