@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingsmith.session import checkpointed
+
 # Rows of a narrow key table (two longs and a double) that fit comfortably in
 # every executor's memory when broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -16,7 +18,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     Larger inputs are returned as they are and joined by a shuffle.  The
     checkpoint keeps the measured rows and the joined rows identical.
     """
-    stable = df.checkpoint(eager=True)
+    stable = checkpointed(df)
     if stable.count() <= max_rows:
         return F.broadcast(stable)
     return stable

@@ -9,6 +9,7 @@ from ratingsmith.plans.sqltext import EVENTS_PARSED
 from ratingsmith.sources import tables
 from ratingsmith.sources.logs import parse_events
 from ratingsmith.sources.neighbours import neighbour_edges
+from ratingsmith.session import checkpointed
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -53,7 +54,7 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's candidates scored against the user's 21 latest events."""
     events, edges, rated = _inputs(spark, data_dir)
     # Bounded (21 rows per user) and used twice: materialised once.
-    history = online.latest_events(events).checkpoint(eager=True)
+    history = checkpointed(online.latest_events(events))
     triggers = online.triggers_of(history)
     # One trigger per user, each with at most the longest stored list of neighbours.
     bound = triggers.count() * online.longest_list(edges)

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -61,7 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="ratingsmith-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -79,3 +78,9 @@ def workspace(spark: SparkSession, name: str, fresh: bool = True) -> str:
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, where any executor can read it again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

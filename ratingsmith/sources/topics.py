@@ -36,11 +36,11 @@ def partitioned_offset(records: DataFrame, partition_bits: int = 16) -> DataFram
 
 def kafka_log_stream(spark: SparkSession, servers: str, topic: str,
                      starting_offsets: str = "latest", options: dict | None = None) -> DataFrame:
-    """A streaming DataFrame of the topic's records in the log-record shape."""
+    """A streaming DataFrame of the topic's records in the log-record shape, with unique ``log_offset``."""
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .options(**(options or {}))
            .load())
-    return from_kafka_records(raw)
+    return partitioned_offset(from_kafka_records(raw))

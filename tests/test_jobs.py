@@ -74,3 +74,13 @@ def test_command_line_run_writes_the_result(spark, sf0001, tmp_path):
     written = spark.read.parquet(out)
     assert written.exceptAll(statistics.rating_counts(spark, sf0001)).count() == 0
     assert written.count() == statistics.rating_counts(spark, sf0001).count()
+
+
+def test_empty_tables_are_reported_and_replaced(spark, tmp_path):
+    data, out = tmp_path / "tables", str(tmp_path / "out")
+    spark.createDataFrame([(1, "7^Lamp^1,2,3^x^http://img.example/7^Home|Light^bright")], "line_no bigint, line string").write.parquet(
+        str(data / "catalogue_lines.parquet"))
+    spark.createDataFrame([(1, "5,7,4.5,1577836800")], "line_no bigint, line string").write.parquet(str(data / "rating_lines.parquet"))
+    for _ in range(2):
+        counts = {r.table_name: r.written_rows for r in jobs.load_job(spark, str(data), out).collect()}
+        assert counts == {"products": 1, "ratings": 1, "rejected": 0}
