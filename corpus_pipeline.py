@@ -8,6 +8,7 @@ folder, so a lost executor costs no more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingsmith.llm import decontamination, line_dedup, mixing, near_dedup, quality_rules
 from ratingsmith.llm.tables import read_corpus_table
@@ -19,7 +20,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return line_dedup.drop_repeated_lines(docs)
+    """Documents that hold nothing but repeated lines go."""
+    return line_dedup.drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

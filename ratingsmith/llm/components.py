@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingsmith.session import checkpoint_root
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node, as ``node`` and ``component``.
@@ -14,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     knows, so long chains shrink by half a round and the links end as stars.
     A node with many links is only ever aggregated, never gathered.
     """
+    checkpoint_root(links.sparkSession)
     stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).where("node <> low").distinct().checkpoint()
     while True:
         both = stars.unionAll(stars.select(F.col("low").alias("node"), F.col("node").alias("low")))

@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith.llm import buffers
-from ratingsmith.llm.tables import read_corpus_table
+from ratingsmith.llm.tables import read_corpus_table, text_size
+from ratingsmith.session import checkpoint_root
 
 # Classes: words by ending, the end of a text, then the most frequent words.
 ENDINGS, END_CLASS = 31, 31
@@ -220,8 +221,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rows without an id are left out, and rows that share one are scored together.
     """
     spark = docs.sparkSession
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    n_buckets = max(8, size // BUCKET_BYTES)
+    checkpoint_root(spark)
+    n_buckets = max(8, text_size(docs) // BUCKET_BYTES)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     sums = texts.mapInArrow(lambda x: _post(x, n_buckets), POSTINGS).groupBy("bucket").applyInArrow(_sum_bucket, SUMS).checkpoint()

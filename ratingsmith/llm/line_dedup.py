@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ratingsmith.llm import buffers, repeat_filter
 from ratingsmith.llm.tables import read_corpus_table
+from ratingsmith.session import checkpoint_root
 
 MIN_CHARS = 10
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
@@ -98,6 +99,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     document that keeps the line.  Null texts and rows without an id are
     unchanged; rows that share an id count as one document.
     """
+    checkpoint_root(docs.sparkSession)
     suspects = suspected_repeats(docs).checkpoint()
     kept_by = suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     dropped = (suspects.join(kept_by, "line").where("doc_id > first")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.llm.expressions import split_words
 from ratingsmith.llm.tables import read_corpus_table
+from ratingsmith.session import checkpoint_root
 
 BLOCK_BITS = 7
 # A pass over a source ends before the document that exceeds its target; later ones fill up with smaller documents.
@@ -108,6 +109,7 @@ def deal(docs: DataFrame, shards: int = 16, max_repeats: int = 3, seed: int = 20
     but add nothing; rows that share an id share their place.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     sized = docs.select("source", _place(seed).alias("place"), word_count(F.col("text")).alias("size")).checkpoint()
     totals = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     sources = sorted(totals, key=lambda s: (s is None, s or ""))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.llm import buffers, repeat_filter
 from ratingsmith.llm.tables import read_corpus_table
+from ratingsmith.session import checkpoint_root
 
 LENGTH = 100
 PIECE = 32
@@ -99,6 +100,7 @@ def _later(rows: DataFrame, key: str) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per document, the byte ranges (``start``, ``end``) covered by repeated strings, unsorted and overlapping."""
+    checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = suspected_segments(docs).checkpoint()
     whole = _later(found, "content").select("doc_id", "first", "last")

@@ -142,7 +142,9 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that break no rule, with all their own columns."""
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     packed = docs.select(whole.alias("doc"), F.col(text_col).alias("text"))
-    return assess(packed, id_col="doc").where("kept").select("doc.*")
+    judged = assess(packed, id_col="doc")
+    # As a filter, the verdict would be pushed below the columns it is built from and make them again for every word.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("doc"))).alias("doc")).select("doc.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ratingsmith.llm import buffers
+from ratingsmith.llm.tables import text_size
 
 PROBES = 4
 SLICE_BITS = 1 << 17
@@ -23,9 +24,8 @@ MAX_BITS = 1 << 30
 
 
 def filter_bits(docs: DataFrame) -> int:
-    """A power of two near a quarter of the input's bytes as Spark estimates them, within the bounds."""
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return 1 << min(max(size // 4, MIN_BITS), MAX_BITS).bit_length() - 1
+    """A power of two near a quarter of the input's bytes, within the bounds."""
+    return 1 << min(max(text_size(docs) // 4, MIN_BITS), MAX_BITS).bit_length() - 1
 
 
 def _probes(hashes: np.ndarray, n_slices: int) -> tuple[np.ndarray, np.ndarray]:

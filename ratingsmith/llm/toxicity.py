@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith.llm.tables import read_corpus_table
+from ratingsmith.session import checkpoint_root
 
 # Function words of the grammar in English, German, French and Spanish.
 TARGETS = frozenset("you your yourself he she they him her them du dich dir ihr euch tu toi vous il elle usted ustedes él ella".split())
@@ -156,6 +157,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, held_out: int = 0) -> Gramma
     id.  Labels that are null are left out; without any labelled document
     every score is 0.5.
     """
+    checkpoint_root(docs.sparkSession)
     usable = labels.where(F.col("toxic").isNotNull() & (part_of(F.col("doc_id")) != held_out)).select(
         F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, MAX_LABELLED / max(usable.count(), 1))
