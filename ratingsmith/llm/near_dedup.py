@@ -26,11 +26,15 @@ from pyspark.sql import functions as F
 from ratingsmith.llm import buffers
 from ratingsmith.llm.components import connected_components
 from ratingsmith.llm.tables import read_corpus_table
+from ratingsmith.session import checkpoint_root
 
 # 24 bands of 5: a pair of similarity 0.8 shares a band with probability 0.9999, one of 0.85 with 0.999999.
 BANDS, ROWS_PER_BAND = 24, 5
 COORDINATES = BANDS * ROWS_PER_BAND
 NEIGHBOURS, TYPICAL = 6, 3
+# Of the 8 coordinates after a shared band, so many must agree before texts are compared: a pair of similarity
+# 0.8 fails that in 6 of 100 of its shared bands, and one of 0.85 in 2, but it shares about 8 or 11 bands.
+EIGHTS, MIN_AGREEING = np.arange(0, 64, 8), 5
 
 
 def sketch(values: np.ndarray, owner: np.ndarray, n_rows: int, coordinates: int = COORDINATES) -> np.ndarray:
@@ -107,8 +111,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
         for step in range(1, NEIGHBOURS + 1):
             same = np.flatnonzero(band[step:] == band[:-step]) if len(band) > step else np.zeros(0, np.int64)
-            a.append(ids[same])
-            b.append(ids[same + step])
+            a.append(same)
+            b.append(same + step)
         # The most typical documents of a run share the most frequent order value.
         new = np.ones(len(ids), bool)
         new[1:] = (band[1:] != band[:-1]) | (near[1:] != near[:-1])
@@ -120,9 +124,12 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = top[np.argsort(band[starts[top]])]
         for k in range(TYPICAL):
             typical = starts[top] + np.minimum(k, lengths[top] - 1)
-            a.append(ids[typical[run]])
-            b.append(ids)
+            a.append(typical[run])
+            b.append(np.arange(len(ids)))
         a, b = np.concatenate(a), np.concatenate(b)
+        agreeing = (near[a, None] >> EIGHTS & 255 == near[b, None] >> EIGHTS & 255).sum(axis=1)
+        likely = agreeing >= MIN_AGREEING
+        a, b = ids[a[likely]], ids[b[likely]]
         low, high = np.minimum(a, b), np.maximum(a, b)
         pairs = np.unique(np.stack([low, high], axis=1)[low < high], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
@@ -155,6 +162,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links.  Documents without words link with nothing; rows without an id
     are left out.
     """
+    checkpoint_root(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = texts.mapInArrow(lambda x: _signatures(x, shingle),
                               "doc_id long, n_shingles long, set_a long, set_b long, sketch binary").checkpoint()
