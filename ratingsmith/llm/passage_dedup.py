@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from ratingsmith.llm import buffers, repeat_filter
 from ratingsmith.llm.tables import read_corpus_table
-from ratingsmith.session import checkpoint_root
+from ratingsmith.session import workspace
 
 LENGTH = 100
-PIECE = 32
+# Longer pieces leave fewer strings to compare one by one, and shorter ones fewer segments.
+PIECE = 56
 
 
 def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -98,18 +99,26 @@ def _later(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(earliest.drop("latest"), key).where(place != F.col("earliest"))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as a compressed table in the shared folder, which takes a third of a checkpoint's space."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per document, the byte ranges (``start``, ``end``) covered by repeated strings, unsorted and overlapping."""
-    checkpoint_root(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = suspected_segments(docs).checkpoint()
+    folder = workspace(docs.sparkSession, "passage_dedup")
+    found = _stored(suspected_segments(docs), f"{folder}/segments")
     whole = _later(found, "content").select("doc_id", "first", "last")
-    heads = found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first", "last")).alias("head")).checkpoint()
+    heads = found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "first", "last")).alias("head"))
+    heads = _stored(heads, f"{folder}/heads")
     varied = heads.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("anchor")
     edges = heads.join(varied, "anchor").groupBy(F.col("head.doc_id").alias("of")).agg(
         F.collect_list(F.struct("head.first", "head.last")).alias("spans"))
     strings = docs.join(edges, docs["doc_id"] == edges["of"]).select("doc_id", "text", "spans").mapInArrow(
-        _string_hashes, "string long, doc_id long, first int").checkpoint()
+        _string_hashes, "string long, doc_id long, first int")
+    strings = _stored(strings, f"{folder}/strings")
     single = _later(strings, "string").select("doc_id", "first", F.col("first").alias("last"))
     return whole.unionAll(single).groupBy("doc_id").agg(
         F.collect_list(F.struct(F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))).alias("spans"))
