@@ -37,7 +37,8 @@ CONTEXTS = CLASSES + 1
 ENDING_MASK = np.uint64(31)
 END_KEY = np.uint64(0xE4D0F7E7) << np.uint64(31) | np.uint64(END_CLASS)
 
-BUCKET_BYTES = 8 << 20
+# Larger buckets return fewer partial sums for each document; their postings must fit in a task.
+BUCKET_BYTES = 32 << 20
 POSTINGS = "bucket long, docs binary, learn binary, words binary, spread binary, doc binary, times binary"
 SUMS = "doc_id long, log_sum double, n_known long, word long, ending int, n_distinct long, n_count long"
 
