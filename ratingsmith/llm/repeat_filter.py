@@ -30,10 +30,19 @@ def filter_bits(docs: DataFrame) -> int:
 
 def _probes(hashes: np.ndarray, n_slices: int) -> tuple[np.ndarray, np.ndarray]:
     """The filter slice of each hash, and its bits within that slice."""
-    again = buffers.mix(hashes + np.uint64(1))
+    return (hashes % np.uint64(n_slices)).astype(np.int64), _bits(_prints(hashes))
+
+
+def _prints(hashes: np.ndarray) -> np.ndarray:
+    """32 bits of each hash that tell it from others of its slice."""
+    return (buffers.mix(hashes + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
+
+
+def _bits(prints: np.ndarray) -> np.ndarray:
+    again = buffers.mix(prints.astype(np.uint64))
     step = (again >> np.uint64(32)) | np.uint64(1)
     bits = (again[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(SLICE_BITS)
-    return (hashes % np.uint64(n_slices)).astype(np.int64), bits.astype(np.int64)
+    return bits.astype(np.int64)
 
 
 def _bitmap(bits: np.ndarray) -> bytes:
@@ -73,8 +82,47 @@ def twice_seen(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np
     """The twice-seen filter over ``hashes_of(bytes, offsets)`` of all texts, one slice in each row."""
     n_slices = filter_bits(docs) // SLICE_BITS
     marked = docs.select("text").mapInArrow(lambda x: _mark(x, hashes_of, n_slices), "slice long, once binary, twice binary")
+    return _collected(marked.repartition("slice").mapInArrow(_merge, "slice long, twice binary"), n_slices)
+
+
+def _send(batches: Iterator[pa.RecordBatch], hashes_of: Callable, n_slices: int) -> Iterator[pa.RecordBatch]:
+    """For each slice the prints of this task's hashes, at most two of each hash."""
+    seen = [hashes_of(data, offsets) for _, data, offsets in buffers.chunks(batches)]
+    hashes, counts = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_counts=True)
+    hashes = np.repeat(hashes, np.minimum(counts, 2))
+    slices, prints = hashes % np.uint64(n_slices), _prints(hashes)
+    order = np.argsort(slices, kind="stable")
+    present, first = np.unique(slices[order], return_index=True)
+    packed = [group.tobytes() for group in np.split(prints[order], first[1:])] if len(present) else []
+    yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int64)), pa.array(packed, pa.binary())], ["slice", "prints"])
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices with the bits of every print that came more than once."""
+    sent: dict[int, list[bytes]] = {}
+    for batch in batches:
+        for k, prints in zip(*(c.to_pylist() for c in batch.columns)):
+            sent.setdefault(k, []).append(prints)
+    for k, parts in sent.items():
+        prints, counts = np.unique(np.frombuffer(b"".join(parts), np.uint32), return_counts=True)
+        if (counts > 1).any():
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([_bitmap(_bits(prints[counts > 1]))], pa.binary())], ["slice", "twice"])
+
+
+def repeated_only(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """A filter like that of ``twice_seen`` for texts with many hashes, most of them unique.
+
+    Tasks send 4 bytes a hash instead of filters, so the shuffle grows with
+    the text alone, and unique hashes take no room in the filter.
+    """
+    n_slices = filter_bits(docs) // SLICE_BITS
+    sent = docs.select("text").mapInArrow(lambda x: _send(x, hashes_of, n_slices), "slice long, prints binary")
+    return _collected(sent.repartition("slice").mapInArrow(_repeated, "slice long, twice binary"), n_slices)
+
+
+def _collected(slices: DataFrame, n_slices: int) -> np.ndarray:
     table = np.zeros((n_slices, SLICE_BITS // 8), np.uint8)
-    for row in marked.repartition("slice").mapInArrow(_merge, "slice long, twice binary").collect():
+    for row in slices.collect():
         table[row["slice"]] = np.frombuffer(row["twice"], np.uint8)
     return table
 
