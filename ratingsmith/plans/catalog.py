@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ratingsmith.plans import catalogue, events, factors, jobs, models, online, ratings_quality, statistics, streams
+from ratingsmith.plans import catalogue, events, factors, jobs, lists, models, online, ratings_quality, statistics, streams
 
 RUNNABLE = {
     "rating_counts": statistics.rating_counts,
@@ -58,12 +58,17 @@ RUNNABLE = {
     "statistics_job": jobs.statistics_job,
     "offline_job": jobs.offline_job,
     "tune_job": jobs.tune_job,
+    "publish_lists_job": lists.publish_lists_job,
+    "new_user_job": lists.new_user_job,
+    "ranking_quality_job": lists.ranking_quality_job,
     "log_extract_stream": streams.log_extract_stream,
     "log_extract_restart": streams.log_extract_restart,
     "rating_event_stream": streams.rating_event_stream,
     "user_history_stream": streams.user_history_stream,
     "seeded_history_stream": streams.seeded_history_stream,
     "stream_rating_counts": streams.stream_rating_counts,
+    "rating_ingest_job": streams.rating_ingest_job,
+    "stream_late_events": streams.stream_late_events,
     "online_job": streams.online_job,
     "online_job_restart": streams.online_job_restart,
 }

@@ -134,3 +134,24 @@ SELECT CAST(strftime(make_timestamp(arrived * 1000000), '%Y%m%d') AS INTEGER) AS
        max(arrived - event_ts) AS max_lag_seconds
 FROM a GROUP BY day
 """
+
+
+# The store's rows, then every event that neither it nor another event already gave.
+RATING_INGEST_SQL = f"""
+WITH {EVENTS_PARSED}, e AS (SELECT DISTINCT user_id, product_id, score, event_ts AS rated_at FROM events_sql)
+SELECT user_id, product_id, score, rated_at FROM ratings
+UNION ALL
+SELECT * FROM e ANTI JOIN ratings USING (user_id, product_id, score, rated_at)
+"""
+
+# Per 2 seconds of arrival: events, those after a newer one of their user, and those after at most 20 newer ones.
+LATE_EVENTS_SQL = f"""
+WITH {EVENTS_PARSED}, n AS (
+  SELECT e.event_id, count(o.event_id) AS newer FROM events_sql e
+  LEFT JOIN events_sql o ON o.user_id = e.user_id AND o.event_id < e.event_id AND o.event_ts > e.event_ts
+  GROUP BY e.event_id
+)
+SELECT to_timestamp(2 * floor(epoch(l.logged_at) / 2)) AS batch_start, count(*) AS events,
+       count(*) FILTER (WHERE newer > 0) AS late_events, count(*) FILTER (WHERE newer BETWEEN 1 AND 20) AS late_in_history
+FROM n JOIN log_records l ON l.log_offset = n.event_id GROUP BY batch_start
+"""

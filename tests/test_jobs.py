@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 from ratingsmith.plans import catalogue, jobs
 from ratingsmith.sources import tables
 from ratingsmith.sources.sinks import write_keyed_table
+from ratingsmith.sources.text_files import read_lines
 
 
 def test_load_job_law_and_rerun(spark, odd_dir, tmp_path):
     out = str(tmp_path / "load")
-    first = {r.table_name: r.written_rows for r in jobs.load(spark, odd_dir, out).collect()}
-    again = {r.table_name: r.written_rows for r in jobs.load(spark, odd_dir, out).collect()}
+    first = {r.table_name: r.written_rows for r in jobs.load_job(spark, odd_dir, out).collect()}
+    again = {r.table_name: r.written_rows for r in jobs.load_job(spark, odd_dir, out).collect()}
     assert first == again
     lines = tables.catalogue_lines(spark, odd_dir).count() + tables.rating_lines(spark, odd_dir).count()
     assert sum(first.values()) == lines
@@ -84,3 +85,18 @@ def test_empty_tables_are_reported_and_replaced(spark, tmp_path):
     for _ in range(2):
         counts = {r.table_name: r.written_rows for r in jobs.load_job(spark, str(data), out).collect()}
         assert counts == {"products": 1, "ratings": 1, "rejected": 0}
+
+
+def test_load_from_text_files(spark, tmp_path):
+    # Made-up lines with every kind of line end, in two files and small splits.
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings" / "a.csv").write_bytes("1,2,3.5,100\r\n\n bad \r5,6,1.0,200\n".encode())
+    (tmp_path / "ratings" / "b.csv").write_bytes("é\"x\n7,8,2.0,300".encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("7b", before):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        lines = read_lines(spark, str(tmp_path / "ratings")).orderBy("line_no").collect()
+        assert [tuple(r) for r in lines] == list(enumerate(["1,2,3.5,100", "", " bad ", "5,6,1.0,200", "é\"x", "7,8,2.0,300"], 1))
+    (tmp_path / "products.csv").write_text("1^name^2^3^url^a|b^tag\nbad\n")
+    summary = jobs.load_files(spark, str(tmp_path / "products.csv"), str(tmp_path / "ratings"), str(tmp_path / "out"))
+    assert {r.table_name: r.written_rows for r in summary.collect()} == {"products": 1, "ratings": 3, "rejected": 4}

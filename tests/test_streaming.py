@@ -26,6 +26,19 @@ def test_history_and_counts_streams(spark, odd_dir):
                      con.execute(events.MERGE_RECENT_HISTORY_SQL).fetchall())
 
 
+def test_ingested_store_equals_batch(spark, odd_dir, sf0001):
+    for data_dir in (odd_dir, sf0001):
+        want = duck_for(data_dir).execute(events.RATING_INGEST_SQL).fetchall()
+        assert_same_rows(streams.rating_ingest_job(spark, data_dir).collect(), want)
+
+
+def test_late_events_equal_batch(spark, odd_dir, sf0001):
+    for data_dir in (odd_dir, sf0001):
+        want = duck_for(data_dir).execute(events.LATE_EVENTS_SQL).fetchall()
+        got = streams.stream_late_events(spark, data_dir).selectExpr("unix_seconds(batch_start)", "events", "late_events", "late_in_history")
+        assert_same_rows(got.collect(), [(int(start.timestamp()), *counts) for start, *counts in want])
+
+
 def test_online_job_restart_equals_batch(spark, odd_dir):
     want = duck_for(odd_dir).execute(online.ONLINE_RECS_SQL).fetchall()
     assert_same_rows(streams.online_job_restart(spark, odd_dir).collect(), want)
