@@ -10,12 +10,15 @@ independent samples, at a cost near-linear in the set's size.
 Bands of coordinates become sort keys.  Equal sets collapse to one
 representative first.  In each run of equal keys a document is compared with
 its nearest neighbours in sketch order and with the run's most typical
-documents, so large groups cost work in proportion to their size.  Every
-candidate pair is verified on the full shingle sets before it links.
+documents, which joins most of a large group at a cost in proportion to its
+size.  Where a run still holds several components afterwards, every pair of
+documents from two of them is compared, in blocks of bounded size: first their
+sketches, then the full shingle sets.  No pair links without the latter.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +38,10 @@ NEIGHBOURS, TYPICAL = 6, 3
 # Of the 8 coordinates after a shared band, so many must agree before texts are compared: a pair of similarity
 # 0.8 fails that in 6 of 100 of its shared bands, and one of 0.85 in 2, but it shares about 8 or 11 bands.
 EIGHTS, MIN_AGREEING = np.arange(0, 64, 8), 5
+# A block of a run holds documents of about so many shingles; a document counts as LEAST_SHINGLES at least.
+BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 20, 512
+# Shingles compared at once, and the number of document ids up to which they are sent to every executor.
+COLUMNS, BROADCAST_IDS = 4096, 1_000_000
 
 
 def sketch(values: np.ndarray, owner: np.ndarray, n_rows: int, coordinates: int = COORDINATES) -> np.ndarray:
@@ -101,6 +108,18 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "band", "near"])
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose band another row has too, from rows sorted by band.
+
+    The first and last row of a batch stay, as the batches beside it may hold more of their runs.
+    """
+    for batch in batches:
+        if batch.num_rows:
+            band = batch.column("band").to_numpy()
+            same = np.concatenate([[True], band[1:] == band[:-1], [True]])
+            yield batch.filter(pa.array(same[1:] | same[:-1]))
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of rows within runs of equal ``band``, from rows sorted by band and order."""
     carried = None
@@ -154,6 +173,124 @@ def _verified(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) ->
             yield part.select(["a", "b"]).take(pa.array(linked))
 
 
+def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketches with one byte for each coordinate."""
+    for batch in batches:
+        table = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64)
+        short = (buffers.mix(table) >> np.uint64(56)).astype(np.uint8)
+        packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(COORDINATES), batch.num_rows, [None, pa.py_buffer(short.tobytes())])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed.cast(pa.binary())], ["doc_id", "short"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """The rows of each ``block``, from rows sorted by it, their components, and the rows outside the most common one.
+
+    Any two rows of different components include one of the latter.
+    """
+    def whole(parts: list[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        component = table.column("component").to_numpy()
+        found, counts = np.unique(component, return_counts=True)
+        if len(found) > 1:
+            yield table, component, np.flatnonzero(component != found[counts.argmax()])
+
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(block) else block
+        for start, stop in zip(starts, np.append(starts[1:], len(block))):
+            if held and block[start] != last:
+                yield from whole(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+            last = block[start]
+    if held:
+        yield from whole(held)
+
+
+def _plausible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The rows whose sketch is close to that of a row of the same block and another component."""
+    share = percent / 100
+    # Five standard deviations below the expected number of equal coordinates.
+    least = math.floor(COORDINATES * share - 5 * math.sqrt(COORDINATES * share * (1 - share)))
+    for table, component, left in _blocks(batches):
+        short = np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint8).reshape(-1, COORDINATES).T.copy()
+        agreeing = np.zeros((len(left), len(component)), np.uint8)
+        for coordinate in short:
+            agreeing += coordinate[left, None] == coordinate
+        close = (agreeing >= least) & (component[left, None] != component)
+        keep = close.any(axis=0)
+        keep[left] |= close.any(axis=1)
+        if keep.any():
+            yield from table.select(["block", "doc_id", "component"]).filter(pa.array(keep)).to_batches()
+
+
+def _joined(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between components of a block with similar enough documents, no more than it takes to join them."""
+    for table, component, left in _blocks(batches):
+        data, offsets = buffers.text_bytes(table.column("text").combine_chunks())
+        values, owner = buffers.shingle_sets(data, offsets, shingle)
+        sizes = np.bincount(owner, minlength=len(component))
+        _, column, counts = np.unique(values, return_inverse=True, return_counts=True)
+        common = counts > 1
+        kept = common[column]
+        column, owner = (np.cumsum(common) - 1)[column[kept]], owner[kept]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        both = np.zeros((len(left), len(component)), np.int64)
+        for first in range(0, int(common.sum()), COLUMNS):
+            start, stop = np.searchsorted(column, [first, first + COLUMNS])
+            has = np.zeros((len(component), column[stop - 1] - first + 1), np.float32)
+            has[owner[start:stop], column[start:stop] - first] = 1
+            both += (has[left] @ has.T).astype(np.int64)
+        similar = 100 * both >= percent * (sizes[left, None] + sizes - both)
+        label, links = component.copy(), []
+        for row, others in zip(left, similar):
+            found = np.unique(label[others])
+            found = found[found != label[row]]
+            if len(found):
+                links += [(label[row], other) for other in found]
+                label[np.isin(label, found)] = label[row]
+        if links:
+            a, b = np.array(links, np.int64).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _only(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` with one of the ``doc_id`` of ``ids``; few ids go to the rows instead of the rows to them."""
+    ids = ids.select("doc_id").distinct().checkpoint()
+    return table.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
+def _links_between(shared: DataFrame, groups: DataFrame, signed: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between the components that still meet in a run of equal bands, as pairs of component ids.
+
+    A run's largest component is dealt to blocks apart from the others, and
+    its blocks meet those of the others only, so a run that is nearly one
+    component costs work in proportion to its size.
+    """
+    tasks = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = signed.join(groups, signed["doc_id"] == groups["node"], "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), F.greatest("n_shingles", F.lit(LEAST_SHINGLES)).alias("weight"))
+    rows = shared.select("doc_id", "band").join(placed, "doc_id").checkpoint()
+    runs = (rows.groupBy("band", "component").agg(F.sum("weight").alias("weight"))
+            .groupBy("band").agg(F.max_by("component", "weight").alias("main"), F.max("weight").alias("most"), F.sum("weight").alias("all"))
+            .where("all > most")
+            .select("band", "main", F.ceil(F.col("most") / BLOCK_SHINGLES).alias("main_blocks"),
+                    F.ceil((F.col("all") - F.col("most")) / BLOCK_SHINGLES).alias("blocks")))
+    dealt = (rows.join(runs, "band")
+             .withColumn("own", F.expr("if(component = main, blocks + pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), blocks))"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, if(component = main, blocks, blocks + main_blocks) - 1)")))
+             .select("doc_id", "component", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+             .checkpoint())
+    sketches = _only(signed.select("doc_id", "sketch"), dealt).mapInArrow(_short, "doc_id long, short binary")
+    close = (dealt.join(sketches, "doc_id").repartition(tasks, "block").sortWithinPartitions("block")
+             .mapInArrow(lambda x: _plausible(x, percent), "block long, doc_id long, component long").checkpoint())
+    return (close.join(_only(texts, close), "doc_id").repartition(tasks, "block").sortWithinPartitions("block")
+            .mapInArrow(lambda x: _joined(x, shingle, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -175,13 +312,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     heads = filled.join(members.where("doc_id = rep").select("doc_id"), "doc_id").select("doc_id", "sketch")
     bands = heads.mapInArrow(_bands, "doc_id long, band long, near long").checkpoint()
     ordered = bands.repartitionByRange("band", "near", "doc_id").sortWithinPartitions("band", "near", "doc_id")
-    pairs = ordered.mapInArrow(_candidates, "a long, b long").distinct()
+    shared = ordered.mapInArrow(_shared, "doc_id long, band long, near long").checkpoint()
+    pairs = shared.mapInArrow(_candidates, "a long, b long").distinct()
     sides = [texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
     links = (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
              .mapInArrow(lambda x: _verified(x, shingle, percent), "a long, b long"))
     groups = connected_components(links)
+    wider = connected_components(_links_between(shared, groups, signed, texts, shingle, percent)).select(
+        F.col("node").alias("part"), F.col("component").alias("whole"))
     merged = members.join(groups, members["rep"] == groups["node"], "left").select(
-        F.col("doc_id").alias("_of"), F.coalesce("component", "rep").alias("component"))
+        F.col("doc_id").alias("_of"), F.coalesce("component", "rep").alias("part"))
+    merged = merged.join(wider, "part", "left").select("_of", F.coalesce("whole", "part").alias("component"))
     return signed.join(merged, signed["doc_id"] == merged["_of"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

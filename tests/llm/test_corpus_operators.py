@@ -92,6 +92,20 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_copies_linked_only_through_an_original_with_a_middle_id(spark):
+    rng = np.random.default_rng(5)
+    original = [f"w{k}" for k in rng.integers(0, 10**6, 400)]
+    rows = []
+    for i in range(300):
+        words = list(original)
+        # 10 apart edits change 30 of 398 shingles: 0.86 to the original, about 0.75 between copies.
+        for at in rng.choice(np.arange(5, 395, 5), 10, replace=False) if i != 150 else ():
+            words[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(words)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     common, own = rng.integers(0, 2**63, 800, dtype=np.uint64), rng.integers(0, 2**63, (2, 100), dtype=np.uint64)
