@@ -23,7 +23,7 @@ from ratingsmith.llm.tables import read_corpus_table
 # Comments and elements whose content is never text, up to their end or the page's; then any tag; then other markup.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title|head)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-zA-Z][^>]*+(?:>|\Z)", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -118,7 +118,7 @@ def text_blocks(page: str) -> list[Block]:
             names = " ".join("".join(x) for x in NAMES.findall(found[4] or "")).replace("_", " ").replace("-", " ")
             # An article's own header holds its title.
             own_header = tag == "header" and any(x[2] for x in open_)
-            aside = tag in ASIDE_TAGS and not own_header or tag not in ("html", "body") and bool(ASIDE_NAMES.search(names)) and not own_header
+            aside = tag in ASIDE_TAGS and not own_header or tag not in ("html", "head", "body") and bool(ASIDE_NAMES.search(names)) and not own_header
             open_.append((tag, aside, tag in MAIN_TAGS))
     add(page[at:])
     return [b for b in blocks if b.text()]

@@ -211,6 +211,11 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_main_text_of_a_page_whose_head_never_closes():
+    page = "<html><head><title>x</title><style>p {}</style><meta name=a><body><article><h1>Tea</h1><p>First part.</article>"
+    assert html_text.main_text(page) == "Tea\n\nFirst part."
+
+
 def test_empty_tables(empty, spark):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     for result in (quality_rules.assess(empty), line_dedup.drop_repeated_lines(empty), near_dedup.near_duplicates(empty),
