@@ -31,9 +31,22 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 MAIN_TAGS = frozenset("article main".split())
-ASIDE_NAMES = re.compile(r"\b(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice|alert|comments?|reply|replies|respond|"
-                         r"sidebar|menu|nav\w*|breadcrumbs?|share|sharing|social|related|newsletter|subscribe|signup|login|popup|modal|"
-                         r"footer|header|masthead|toolbar|widget|disqus)\b", re.I)
+# Words that name an aside, alone or with words for its place or form: "footer" and "site-footer", but not "has-footer".
+DISCUSSION = r"comments?|reply|replies|respond|disqus"
+HEADER = r"header|masthead"
+ASIDE_WORDS = (r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|sidebar|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|"
+               r"social|related|newsletter|subscribe|signup|login|popup|modal|footer|toolbar|widgets?")
+PLACE_WORDS = (r"site|page|main|global|top|bottom|left|right|primary|secondary|mobile|list|box|bar|area|wrap|wrapper|container|section|block|"
+               r"inner|links?|posts|items?|buttons?|icons?|media|slot|unit|form|message|text|\d+")
+
+
+def _naming(words: str) -> re.Pattern[str]:
+    """Matches names with a whole token of ``words`` and words for a place or form."""
+    place = rf"(?:{PLACE_WORDS})"
+    return re.compile(rf"(?<!\S)(?:{place}[-_]+)*+(?:{words})(?:[-_]+(?:{place}|{words}))*(?!\S)", re.I)
+
+
+DISCUSSION_NAMES, HEADER_NAMES, ASIDE_NAMES = _naming(DISCUSSION), _naming(HEADER), _naming(f"{ASIDE_WORDS}|{DISCUSSION}")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "in_aside", "in_main", "heading")
@@ -60,16 +73,32 @@ EXAMPLES = (
 )
 
 
+@dataclass
+class Element:
+    """An open element: whether its tag or its names mark an aside, and whether its tag marks main text."""
+
+    tag: str
+    aside: bool
+    named_aside: bool
+    discussion: bool
+    main: bool
+
+
 @dataclass
 class Block:
     """One run of text between block-level tags."""
 
-    in_aside: bool
+    around: list[Element]
     in_main: bool
     heading: bool
     pieces: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
 
+    @property
+    def in_aside(self) -> bool:
+        """Known only at the page's end, as an element that turns out to hold the article is no aside by name."""
+        return any(x.aside or x.named_aside for x in self.around)
+
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.pieces)).split())
 
@@ -77,7 +106,7 @@ class Block:
 def text_blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page, tolerant of tags that never close."""
     blocks: list[Block] = []
-    open_: list[tuple[str, bool, bool]] = []
+    open_: list[Element] = []
     heading, links, at = False, 0, 0
     current: Block | None = None
 
@@ -86,7 +115,7 @@ def text_blocks(page: str) -> list[Block]:
         if not piece:
             return
         if current is None:
-            current = Block(any(x[1] for x in open_), any(x[2] for x in open_), heading)
+            current = Block(open_.copy(), any(x.main for x in open_), heading)
             blocks.append(current)
         current.pieces.append(piece)
         if links:
@@ -111,15 +140,21 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if found[2]:
             for k in range(len(open_) - 1, -1, -1):
-                if open_[k][0] == tag:
+                if open_[k].tag == tag:
                     del open_[k:]
                     break
         else:
-            names = " ".join("".join(x) for x in NAMES.findall(found[4] or "")).replace("_", " ").replace("-", " ")
+            names = " ".join("".join(x) for x in NAMES.findall(found[4] or ""))
+            main, inside = tag in MAIN_TAGS, any(x.main for x in open_)
             # An article's own header holds its title.
-            own_header = tag == "header" and any(x[2] for x in open_)
-            aside = tag in ASIDE_TAGS and not own_header or tag not in ("html", "head", "body") and bool(ASIDE_NAMES.search(names)) and not own_header
-            open_.append((tag, aside, tag in MAIN_TAGS))
+            own_header = tag == "header" and inside
+            named = bool(names) and not (main or own_header or tag in ("html", "head", "body")) and bool(
+                ASIDE_NAMES.search(names) or not inside and HEADER_NAMES.search(names))
+            if main:
+                # What holds the article is no aside, whatever its name; but comments are often articles of their own.
+                for x in open_:
+                    x.named_aside &= x.discussion and tag == "article"
+            open_.append(Element(tag, tag in ASIDE_TAGS and not own_header, named, named and bool(DISCUSSION_NAMES.search(names)), main))
     add(page[at:])
     return [b for b in blocks if b.text()]
 

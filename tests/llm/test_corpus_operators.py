@@ -216,6 +216,30 @@ def test_main_text_of_a_page_whose_head_never_closes():
     assert html_text.main_text(page) == "Tea\n\nFirst part."
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'><article><h1>Tea</h1><p>First part.</article></div>",
+    "<div class='sidebar'><main><h1>Tea</h1><p>First part.</main></div>",
+    "<article class='post no-comments'><h1>Tea</h1><p>First part.</article>",
+    "<article class='comments'><h1>Tea</h1><p>First part.</article>",
+    "<article><div class='article-header'><h1>Tea</h1></div><p>First part.</article>",
+    "<article><div class='header'><h1>Tea</h1></div><p>First part.</article>",
+])
+def test_names_do_not_hide_the_article(page):
+    assert html_text.main_text(f"<body>{page}") == "Tea\n\nFirst part."
+
+
+@pytest.mark.parametrize("name", ["sidebar", "left-sidebar", "site_footer", "post cookie-notice", "ad", "ad-slot-3", "related-posts", "comment-list",
+                                  "social-share", "main-nav", "sidebar-wrapper"])
+def test_names_of_asides(name):
+    page = f"<article><p>First part.</article><div class='{name}'><p>{'More words that are not of the article. ' * 5}</div>"
+    assert html_text.main_text(page) == "First part."
+
+
+def test_comments_that_are_articles():
+    page = "<article><p>First part.</article><div id=comments><article><p>Nice one, thanks a lot</article></div>"
+    assert html_text.main_text(page) == "First part."
+
+
 def test_empty_tables(empty, spark):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     for result in (quality_rules.assess(empty), line_dedup.drop_repeated_lines(empty), near_dedup.near_duplicates(empty),
