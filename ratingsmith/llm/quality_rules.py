@@ -20,19 +20,25 @@ STOP_WORDS = ["the", "and", "of", "to", "in", "that", "is", "for", "with", "was"
               "der", "die", "und", "das", "den", "ist", "von", "nicht", "mit", "sich",
               "le", "la", "les", "de", "des", "et", "en", "un", "une", "que",
               "el", "los", "las", "y", "del", "se", "por", "con", "una", "no"]
+# Runs of characters other than letters, and of the letters of these four languages.
+KNOWN_LETTERS = r"[\P{L}a-zA-ZäöüßÄÖÜẞàâæçéèêëîïôœùûÿÀÂÆÇÉÈÊËÎÏÔŒÙÛŸáíóúñÁÍÓÚÑªº]++"
 
 WINDOW = 5
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``low <= measure <= high`` must hold for documents of at least ``min_words`` words."""
+    """``low <= measure <= high`` must hold for documents of at least ``min_words`` words.
+
+    Documents with a larger share of letters foreign to the stop words' languages than ``max_foreign`` are exempt.
+    """
 
     name: str
     measure: str
     low: float = float("-inf")
     high: float = float("inf")
     min_words: int = 0
+    max_foreign: float = 1.0
 
 
 # The two base rules reject on their own; the others add the ratios that tell
@@ -45,7 +51,7 @@ RATIO_RULES = (
     Rule("symbols", "symbol_ratio", high=0.10),
     Rule("word_length", "mean_word_length", low=2.0, high=15.0),
     Rule("duplicate_lines", "dup_line_ratio", high=0.40),
-    Rule("stop_words", "stop_word_ratio", low=0.005, min_words=200),
+    Rule("stop_words", "stop_word_ratio", low=0.005, min_words=200, max_foreign=0.02),
 )
 
 
@@ -96,7 +102,8 @@ def measure(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("hashes")).cast("long").alias("n_repeat_words"),
-        F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"))
+        F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.char_length(F.regexp_replace(body, KNOWN_LETTERS, "")).cast("long").alias("n_foreign"))
 
 
 def _ratio(top: str, bottom: str) -> Column:
@@ -116,7 +123,8 @@ MEASURES = {
 def _breaks(rule: Rule) -> Column:
     value = MEASURES[rule.measure]()
     outside = (value < F.lit(rule.low)) | (value > F.lit(rule.high))
-    return outside & (F.col("n_words") >= rule.min_words)
+    broken = outside & (F.col("n_words") >= rule.min_words)
+    return broken & (_ratio("n_foreign", "word_chars") <= rule.max_foreign) if rule.max_foreign < 1 else broken
 
 
 def any_broken(rules: tuple[Rule, ...]) -> Column:

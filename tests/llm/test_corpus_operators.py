@@ -64,6 +64,21 @@ def test_quality_counts(docs, texts):
     assert kept.columns == docs.columns and {1, 4}.issubset(r.doc_id for r in kept.collect())
 
 
+def test_long_texts_in_capitals_or_other_languages_stay(spark):
+    rng = np.random.default_rng(3)
+
+    def mixed(words):
+        return " ".join(rng.choice(words.split(), 260))
+
+    rows = [(1, mixed("THE HOUSE AND GARDEN OF MY OLD UNCLE STOOD NEAR A RIVER WITH MANY TALL TREES")),
+            (2, mixed("старый дом моего дяди стоял у реки и вокруг него росли высокие деревья а на берегу лежала лодка")),
+            (3, mixed("كان بيت عمي القديم يقع قرب النهر وحوله أشجار عالية وعلى الضفة قارب صغير")),
+            # Made up for the test: words without any function word.
+            (4, mixed("zorv plimt quax brend skolt vumf trask glonp hirv dwelk chont frizz marv poldt"))]
+    found = quality_rules.assess(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in found} == {1: True, 2: True, 3: True, 4: False}
+
+
 def test_lines_stay_in_the_first_document_only(docs, texts):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     def key(line):
