@@ -1,0 +1,23 @@
+"""Joins against a table of unique keys that stay even when a few keys hold most rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At most this many keys can each hold more than one row in HOT_KEYS.
+HOT_KEYS = 1000
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined to ``table``, which has one row for each of ``keys``; rows without a match go.
+
+    Keys that hold more than a thousandth of the rows number a thousand at
+    most, so their part of the table is broadcast; the other rows are
+    shuffled.  Both inputs are read more than once and should be stored.
+    """
+    hot = rows.groupBy(*keys).count().where(F.col("count") > max(rows.count() // HOT_KEYS, HOT_KEYS)).select(*keys)
+    few = F.broadcast(table.join(F.broadcast(hot), keys, "left_semi").withColumn("_found", F.lit(True)))
+    marked = rows.join(few.select(*keys, "_found"), keys, "left")
+    cold = marked.where(F.col("_found").isNull()).drop("_found").join(table, keys)
+    return rows.join(few.drop("_found"), keys).unionByName(cold)
