@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ratingsmith.plans import catalogue, events, factors, jobs, lists, models, online, ratings_quality, statistics, streams
+from ratingsmith.plans import catalogue, events, factors, jobs, lists, models, online, ratings_quality, related, statistics, streams
 
 RUNNABLE = {
     "rating_counts": statistics.rating_counts,
@@ -61,6 +61,8 @@ RUNNABLE = {
     "publish_lists_job": lists.publish_lists_job,
     "new_user_job": lists.new_user_job,
     "ranking_quality_job": lists.ranking_quality_job,
+    "co_rating_job": related.co_rating_job,
+    "new_product_job": related.new_product_job,
     "log_extract_stream": streams.log_extract_stream,
     "log_extract_restart": streams.log_extract_restart,
     "rating_event_stream": streams.rating_event_stream,
