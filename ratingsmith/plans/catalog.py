@@ -73,4 +73,5 @@ RUNNABLE = {
     "stream_late_events": streams.stream_late_events,
     "online_job": streams.online_job,
     "online_job_restart": streams.online_job_restart,
+    "live_online_job": streams.live_online_job,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsmith.operators import online
-from ratingsmith.plans.sqltext import EVENTS_PARSED
+from ratingsmith.plans.sqltext import EVENTS_PARSED, HISTORY_PARSED
 from ratingsmith.sources import tables
 from ratingsmith.sources.logs import parse_events
 from ratingsmith.sources.neighbours import neighbour_edges
@@ -22,24 +22,42 @@ def _inputs(spark: SparkSession, data_dir: str):
 def top_similar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user's latest event, the 20 most similar products the user has not rated."""
     events, edges, rated = _inputs(spark, data_dir)
-    history = online.latest_events(events)
+    history = checkpointed(online.latest_events(events))
     return online.top_similar_candidates(online.triggers_of(history), edges, rated)
 
 
-_CANDIDATES = f"""
-{EVENTS_PARSED}, edges AS (
+_EDGES = """
+edges AS (
   SELECT product_id, r.product_id AS neighbor_id, max(r.score) AS sim
   FROM (SELECT product_id, unnest(recs) AS r FROM product_neighbours)
   WHERE r.product_id IS NOT NULL AND r.score IS NOT NULL GROUP BY ALL
-), hist AS (
+)"""
+
+_HISTORY = """
+hist AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC, event_id DESC) AS hpos
     FROM events_sql) WHERE hpos <= 21
-), cand AS (
+), rated AS (SELECT user_id, product_id FROM ratings)"""
+
+# Exported entries follow a user's events, and streamed ratings count as rated.
+_LIVE_HISTORY = f"""
+{HISTORY_PARSED}, merged AS (
+  SELECT user_id, product_id, score, 0 AS src, event_ts AS ts, event_id AS seq, 0 AS pos FROM events_sql
+  UNION ALL SELECT user_id, product_id, score, 1, NULL, NULL, position FROM history_sql
+  WHERE user_id IN (SELECT user_id FROM events_sql)
+), hist AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY src, ts DESC, seq DESC, pos) AS hpos
+    FROM merged) WHERE hpos <= 21
+), rated AS (SELECT user_id, product_id FROM ratings UNION SELECT user_id, product_id FROM events_sql)"""
+
+_TOP = """
+cand AS (
   SELECT t.user_id, e.neighbor_id AS product_id, e.sim
   FROM hist t JOIN edges e ON e.product_id = t.product_id
   WHERE t.hpos = 1
-    AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = t.user_id AND r.product_id = e.neighbor_id)
+    AND NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = t.user_id AND r.product_id = e.neighbor_id)
 ), top AS (
   SELECT * FROM (
     SELECT user_id, product_id,
@@ -47,6 +65,8 @@ _CANDIDATES = f"""
     FROM cand) WHERE rank <= 20
 )"""
 
+_CANDIDATES = f"{EVENTS_PARSED}, {_EDGES}, {_HISTORY}, {_TOP}"
+
 TOP_SIMILAR_CANDIDATES_SQL = f"WITH {_CANDIDATES} SELECT * FROM top"
 
 
@@ -62,8 +82,8 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return online.candidate_scores(candidates, history, edges)
 
 
-_SCORES = f"""
-{_CANDIDATES}, m AS (
+_SCORED = """
+m AS (
   SELECT c.user_id, c.product_id, e.sim, h.score AS r
   FROM top c JOIN hist h ON h.user_id = c.user_id
   JOIN edges e ON e.product_id = c.product_id AND e.neighbor_id = h.product_id
@@ -78,23 +98,29 @@ _SCORES = f"""
   FROM m GROUP BY user_id, product_id
 )"""
 
+_SCORES = f"{_CANDIDATES}, {_SCORED}"
+
 CANDIDATE_SCORES_SQL = f"""
 WITH {_SCORES}
 SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INTEGER) AS rank
 FROM s
 """
 
-# The final recommendation table of the online job: one row per user with a
-# valid event, the scored candidates best first (possibly none).
-ONLINE_RECS_SQL = f"""
-WITH {_SCORES}
+_LISTS = """
 SELECT u.user_id,
-       coalesce(list({{'product_id': s.product_id, 'score': s.score}} ORDER BY s.score DESC, s.product_id)
+       coalesce(list({'product_id': s.product_id, 'score': s.score} ORDER BY s.score DESC, s.product_id)
                 FILTER (WHERE s.product_id IS NOT NULL), []) AS recs
 FROM (SELECT DISTINCT user_id FROM events_sql) u LEFT JOIN s ON s.user_id = u.user_id
 GROUP BY u.user_id
 """
 
+# The final recommendation table of the online job: one row per user with a
+# valid event, the scored candidates best first (possibly none).
+ONLINE_RECS_SQL = f"WITH {_SCORES} {_LISTS}"
+
+# The same for the live service.
+LIVE_RECS_SQL = f"WITH {EVENTS_PARSED}, {_EDGES}, {_LIVE_HISTORY}, {_TOP}, {_SCORED} {_LISTS}"
+
 
 def online_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online job's final table computed from the whole log at once."""

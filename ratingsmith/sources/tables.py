@@ -57,13 +57,18 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def followed_path(data_dir: str, name: str) -> str:
+    """The table's path as a pattern: streams read a table that is one file only through a pattern."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read one stored table of ``data_dir`` with its declared schema, whatever format it is stored in."""
+    return spark.read.format(fmt).options(**(options or {})).schema(SCHEMAS[name]).load(table_path(data_dir, name, fmt))
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:

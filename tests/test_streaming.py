@@ -2,7 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from ratingsmith import live
+from ratingsmith.operators.joins import look_up
 from ratingsmith.plans import events, online, streams
+from ratingsmith.session import checkpointed
+from ratingsmith.sources.tables import SCHEMAS
+from ratingsmith.sources.user_folders import UserFolders
+from ratingsmith.streaming import jobs
+from ratingsmith.streaming.state import history_updater
 from tests.conftest import assert_same_rows, duck_for
 
 
@@ -44,11 +57,63 @@ def test_online_job_restart_equals_batch(spark, odd_dir):
     assert_same_rows(streams.online_job_restart(spark, odd_dir).collect(), want)
 
 
-def test_history_update_keeps_newest_across_chunks():
-    import pandas as pd
+def test_live_service_equals_batch(spark, odd_dir):
+    want = duck_for(odd_dir).execute(online.LIVE_RECS_SQL).fetchall()
+    assert_same_rows(streams.live_online_job(spark, odd_dir).collect(), want)
+
+
+def test_new_rating_in_the_store_removes_its_candidate(spark, tmp_path):
+    """A service that runs on drops a product once the store says that the user has rated it."""
+    folder = str(tmp_path)
+
+    def add(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    def event(offset, user, product):
+        add("log", [(offset, 0, datetime(2020, 12, 1), None, f"PRODUCT_RATING_PREFIX:{user}|{product}|5|{1606800000 + offset}")],
+            SCHEMAS["log_records"])
+
+    def lists():
+        for query in live.start(spark, ["online", "--tables", folder, "--root", f"{folder}/service", "--log", f"{folder}/log.parquet", "--once"]):
+            query.awaitTermination()
+        rows = jobs.recommendations_table(spark, f"{folder}/service/recommendations").collect()
+        return {r.user_id: [x.product_id for x in r.recs] for r in rows}
 
-    from ratingsmith.streaming.state import history_updater
+    add("ratings", [(1, 99, 4.0, 1)], SCHEMAS["ratings"])
+    add("history_lists", [("userId:1", ["12:5.0"])], SCHEMAS["history_lists"])
+    add("product_neighbours", [(10, [(11, 0.9), (12, 0.8), (13, 0.7)]), (11, [(10, 0.9)]), (12, [(10, 0.8)]), (13, [(12, 0.7)])],
+        SCHEMAS["product_neighbours"])
+    event(1, 1, 10)
+    assert lists() == {1: [11, 12, 13]}
+    add("ratings", [(1, 12, 2.0, 2)], SCHEMAS["ratings"])
+    event(2, 1, 10)
+    assert lists() == {1: [11, 13]}
 
+
+def test_lookup_by_user_reads_only_its_folders(spark, tmp_path):
+    table = UserFolders(str(tmp_path), "user_id long, product_id long", 16)
+    table.write(spark.range(1000).selectExpr("id % 100 AS user_id", "id AS product_id"), "a")
+    table.write(spark.createDataFrame([(7, -1)], "user_id long, product_id long"), "b")
+    users = spark.createDataFrame([(7,)], "user_id long")
+    found = table.rows_of(users).select("*", "_metadata.file_path")
+    assert sorted(r.product_id for r in found.where("user_id = 7").collect()) == [-1, *range(7, 1000, 100)]
+    read = found.select("file_path").distinct().collect()
+    assert {os.path.basename(os.path.dirname(os.path.dirname(r.file_path))) for r in read} == {"part=a", "part=b"}
+    assert len({os.path.basename(os.path.dirname(r.file_path)) for r in read}) == 1
+    assert table.rows_of(users, without="b").where("product_id = -1").isEmpty()
+    assert table.rows_of(users.where("false")).isEmpty()
+
+
+def test_a_trigger_of_a_third_of_all_users_stays_spread(spark):
+    triggers = checkpointed(spark.range(0, 30_000, 1, 8).selectExpr("id AS user_id", "if(id % 3 = 0, 5, id) AS trigger_id"))
+    edges = checkpointed(spark.range(0, 30_000, 1, 8).selectExpr("id AS trigger_id", "id + 1 AS neighbor_id", "0.9 AS sim"))
+    joined = look_up(triggers, edges, ["trigger_id"])
+    assert joined.count() == 30_000
+    hot = joined.where("trigger_id = 5").groupBy(F.spark_partition_id()).count().collect()
+    assert len(hot) >= 8 and max(r["count"] for r in hot) < 2_000
+
+
+def test_history_update_keeps_newest_across_chunks():
     class FakeState:
         exists = False
         get = None
@@ -56,17 +121,20 @@ def test_history_update_keeps_newest_across_chunks():
         def update(self, row):
             self.exists, self.get = True, row
 
-    update = history_updater(3)
-    state = FakeState()
-    chunks = [pd.DataFrame({"product_id": [1, 2], "score": [1.0, 2.0], "event_ts": [10, 30],
-                            "event_id": [1, 2]}),
-              pd.DataFrame({"product_id": [3, 4], "score": [3.0, 4.0], "event_ts": [20, 30],
-                            "event_id": [3, 4]})]
-    out = next(update((7,), iter(chunks), state))
-    assert out["product_ids"][0] == [4, 2, 3]
-    late = [pd.DataFrame({"product_id": [5, 6], "score": [5.0, 6.0], "event_ts": [5, 25], "event_id": [5, 6]})]
-    out = next(update((7,), iter(late), state))
-    assert out["product_ids"][0] == [4, 2, 6]
+    def chunk(users, products, times):
+        return pd.DataFrame({"user_id": users, "product_id": products, "score": [float(p) for p in products], "event_ts": times,
+                             "event_id": products})
+
+    def lists(out, column="product_ids"):
+        return {u: list(v) for u, v in zip(out["user_id"], out[column])}
+
+    update, state = history_updater(3), FakeState()
+    out = next(update((7,), iter([chunk([7, 7, 9], [1, 2, 8], [10, 30, 5]), chunk([7, 7], [3, 4], [20, 30])]), state))
+    assert lists(out) == {7: [4, 2, 3], 9: [8]}
+    out = next(update((7,), iter([chunk([7, 7, 6], [5, 6, 1], [5, 25, 1])]), state))
+    assert lists(out) == {6: [1], 7: [4, 2, 6]}
+    # An event too old for the history still counts as a rated product.
+    assert lists(out, "new_products") == {6: [1], 7: [5, 6]}
 
 
 def test_batch_folders_and_snapshots(spark, tmp_path):
