@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingsmith.llm.tables import read_corpus_table
 
-# Comments and elements whose content is never text, up to their end or the page's; then any tag; then other markup.
+# Comments and elements whose content is never text, up to their end or the page's; controls and drawings, which end
+# before the next paragraph or section if their end tag is missing; then any tag; then other markup.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(script|style|noscript|template|iframe|textarea|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(svg|object|select|button)\b(?:[^>]*[^>/])?>(?:(?!<(?:/?(?:p|div|article|main|section|h[1-6]|ul|ol|table|form)|/?\2)\b).)*</\2\s*>"
     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-zA-Z][^>]*+(?:>|\Z)", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-                   "span strike strong sub sup time tt u var wbr br input".split())
+                   "span strike strong sub sup time tt u var wbr br input svg object select option button".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 MAIN_TAGS = frozenset("article main".split())
@@ -49,27 +51,38 @@ def _naming(words: str) -> re.Pattern[str]:
 DISCUSSION_NAMES, HEADER_NAMES, ASIDE_NAMES = _naming(DISCUSSION), _naming(HEADER), _naming(f"{ASIDE_WORDS}|{DISCUSSION}")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
-FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "in_aside", "in_main", "heading")
+FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "in_aside", "in_main", "heading", "paragraph")
 # Labelled blocks of typical pages: the features in the order above, then whether the block is main text.
 EXAMPLES = (
     # navigation, breadcrumbs and link lists
-    (6, 1.0, 0, 0, 4, 1.0, 1, 0, 0, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0, 0), (3, 1.0, 1, 1.0, 9, 0.1, 0, 0, 0, 0),
-    (12, 0.9, 6, 1.0, 40, 0.0, 0, 0, 0, 0), (5, 0.8, 60, 0.0, 4, 1.0, 0, 0, 0, 0), (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0),
+    (6, 1.0, 0, 0, 4, 1.0, 1, 0, 0, 0, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0, 0, 0), (3, 1.0, 1, 1.0, 9, 0.1, 0, 0, 0, 0, 0),
+    (12, 0.9, 6, 1.0, 40, 0.0, 0, 0, 0, 0, 0), (5, 0.8, 60, 0.0, 4, 1.0, 0, 0, 0, 0, 0), (2, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0, 0, 0),
     # adverts, notices, sidebars, forms, comments and footers, however long
-    (12, 0.0, 1, 1.0, 10, 0.0, 1, 0, 0, 0), (45, 0.0, 60, 0.0, 30, 0.0, 1, 0, 0, 0), (30, 0.1, 45, 0.0, 12, 0.2, 1, 1, 0, 0),
-    (8, 0.0, 50, 0.0, 0, 0, 1, 0, 0, 0), (70, 0.0, 80, 0.0, 70, 0.0, 1, 1, 0, 0), (4, 0.0, 90, 0.0, 25, 0.0, 1, 1, 1, 0),
-    (3, 0.0, 2, 1.0, 20, 0.0, 1, 0, 1, 0), (120, 0.0, 20, 0.0, 20, 0.0, 1, 0, 0, 0),
+    (12, 0.0, 1, 1.0, 10, 0.0, 1, 0, 0, 1, 0), (45, 0.0, 60, 0.0, 30, 0.0, 1, 0, 0, 1, 0), (30, 0.1, 45, 0.0, 12, 0.2, 1, 1, 0, 1, 0),
+    (8, 0.0, 50, 0.0, 0, 0, 1, 0, 0, 1, 0), (70, 0.0, 80, 0.0, 70, 0.0, 1, 1, 0, 1, 0), (4, 0.0, 90, 0.0, 25, 0.0, 1, 1, 1, 0, 0),
+    (3, 0.0, 2, 1.0, 20, 0.0, 1, 0, 1, 0, 0), (120, 0.0, 20, 0.0, 20, 0.0, 1, 0, 0, 1, 0),
     # headings and paragraphs inside an article element, however short
-    (9, 0.0, 12, 0.0, 60, 0.0, 0, 1, 1, 1), (60, 0.0, 9, 0.0, 80, 0.0, 0, 1, 0, 1), (4, 0.0, 60, 0.0, 8, 0.0, 0, 1, 0, 1),
-    (1, 0.0, 12, 0.0, 1, 0.0, 0, 1, 0, 1), (200, 0.02, 4, 0.0, 90, 0.0, 0, 1, 0, 1), (10, 0.3, 70, 0.0, 70, 0.0, 0, 1, 0, 1),
-    (5, 1.0, 50, 0.0, 60, 0.0, 0, 1, 0, 1), (3, 0.0, 0, 0.0, 0, 0.0, 0, 1, 0, 1),
+    (9, 0.0, 12, 0.0, 60, 0.0, 0, 1, 1, 0, 1), (60, 0.0, 9, 0.0, 80, 0.0, 0, 1, 0, 1, 1), (4, 0.0, 60, 0.0, 8, 0.0, 0, 1, 0, 1, 1),
+    (1, 0.0, 12, 0.0, 1, 0.0, 0, 1, 0, 1, 1), (200, 0.02, 4, 0.0, 90, 0.0, 0, 1, 0, 1, 1), (10, 0.3, 70, 0.0, 70, 0.0, 0, 1, 0, 1, 1),
+    (5, 1.0, 50, 0.0, 60, 0.0, 0, 1, 0, 1, 1), (3, 0.0, 0, 0.0, 0, 0.0, 0, 1, 0, 1, 1),
+    # list items, table cells and quotations inside an article element
+    (4, 0.0, 12, 0.0, 5, 0.0, 0, 1, 0, 0, 1), (1, 0.0, 1, 0.0, 2, 0.0, 0, 1, 0, 0, 1), (30, 0.0, 40, 0.0, 60, 0.0, 0, 1, 0, 0, 1),
+    (3, 1.0, 4, 0.0, 3, 1.0, 0, 1, 0, 0, 1), (6, 0.0, 30, 0.0, 3, 1.0, 0, 1, 1, 0, 1), (2, 0.0, 3, 0.0, 2, 0.0, 0, 1, 1, 0, 1),
+    (4, 0.0, 30, 0.0, 3, 1.0, 0, 1, 0, 1, 1), (3, 0.0, 8, 0.5, 2, 1.0, 0, 1, 0, 0, 1), (2, 0.0, 9, 0.0, 6, 1.0, 0, 1, 0, 0, 1),
+    (2, 0.0, 0, 0.0, 2, 1.0, 0, 1, 0, 1, 1), (4, 0.0, 3, 0.0, 5, 1.0, 0, 1, 0, 0, 1), (3, 0.0, 5, 0.2, 9, 0.6, 0, 1, 0, 1, 1),
     # pages without an article element: prose between prose, and headings above it
-    (60, 0.0, 50, 0.0, 40, 0.0, 0, 0, 0, 1), (35, 0.05, 8, 0.0, 70, 0.0, 0, 0, 0, 1), (25, 0.0, 60, 0.0, 3, 0.0, 0, 0, 0, 1),
-    (8, 0.0, 3, 1.0, 60, 0.0, 0, 0, 1, 1), (110, 0.1, 0, 0.0, 0, 0.0, 0, 0, 0, 1), (14, 0.0, 55, 0.0, 45, 0.0, 0, 0, 0, 1),
-    (18, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 1),
+    (60, 0.0, 50, 0.0, 40, 0.0, 0, 0, 0, 1, 1), (35, 0.05, 8, 0.0, 70, 0.0, 0, 0, 0, 1, 1), (25, 0.0, 60, 0.0, 3, 0.0, 0, 0, 0, 1, 1),
+    (8, 0.0, 3, 1.0, 60, 0.0, 0, 0, 1, 0, 1), (110, 0.1, 0, 0.0, 0, 0.0, 0, 0, 0, 1, 1), (14, 0.0, 55, 0.0, 45, 0.0, 0, 0, 0, 1, 1),
+    (18, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 1, 1),
+    # prose that lies in plain divisions, between line breaks
+    (80, 0.0, 2, 1.0, 5, 0.0, 0, 0, 0, 0, 1), (40, 0.1, 60, 0.0, 3, 1.0, 0, 0, 0, 0, 1), (25, 0.0, 9, 0.0, 30, 0.0, 0, 0, 0, 0, 1),
+    # short pages without an article element: a heading and short paragraphs
+    (4, 0.0, 0, 0.0, 5, 0.0, 0, 0, 1, 0, 1), (5, 0.0, 4, 0.0, 4, 0.0, 0, 0, 0, 1, 1), (3, 0.0, 5, 0.0, 0, 0.0, 0, 0, 0, 1, 1),
+    (2, 0.0, 3, 0.0, 1, 1.0, 0, 0, 0, 1, 1), (1, 0.0, 2, 1.0, 6, 0.0, 0, 0, 1, 0, 1),
+    (2, 0.0, 1, 1.0, 2, 0.0, 0, 0, 1, 0, 1), (2, 0.0, 0, 0.0, 2, 0.0, 0, 0, 1, 0, 1), (3, 0.0, 2, 0.0, 3, 0.0, 0, 0, 1, 0, 1),
     # stray labels and captions outside any article
-    (3, 0.0, 2, 1.0, 4, 0.5, 0, 0, 0, 0), (4, 0.0, 5, 0.0, 3, 0.0, 0, 0, 0, 0), (2, 0.0, 4, 0.0, 2, 1.0, 0, 0, 1, 0),
-    (6, 0.0, 3, 0.5, 2, 0.0, 0, 0, 0, 0),
+    (3, 0.0, 2, 1.0, 4, 0.5, 0, 0, 0, 0, 0), (4, 0.0, 5, 0.0, 3, 0.0, 0, 0, 0, 0, 0), (2, 0.0, 4, 0.0, 2, 1.0, 0, 0, 1, 0, 0),
+    (6, 0.0, 3, 0.5, 2, 0.0, 0, 0, 0, 0, 0),
 )
 
 
@@ -91,6 +104,7 @@ class Block:
     around: list[Element]
     in_main: bool
     heading: bool
+    paragraph: bool
     pieces: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
 
@@ -107,7 +121,7 @@ def text_blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page, tolerant of tags that never close."""
     blocks: list[Block] = []
     open_: list[Element] = []
-    heading, links, at = False, 0, 0
+    heading, paragraph, links, at = False, False, 0, 0
     current: Block | None = None
 
     def add(piece: str) -> None:
@@ -115,7 +129,7 @@ def text_blocks(page: str) -> list[Block]:
         if not piece:
             return
         if current is None:
-            current = Block(open_.copy(), any(x.main for x in open_), heading)
+            current = Block(open_.copy(), any(x.main for x in open_), heading, paragraph)
             blocks.append(current)
         current.pieces.append(piece)
         if links:
@@ -124,27 +138,27 @@ def text_blocks(page: str) -> list[Block]:
     for found in MARKUP.finditer(page):
         add(page[at:found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[4] or "").lower()
         if tag == "a":
-            links = 0 if found[2] else 1
+            links = 0 if found[3] else 1
         if not tag or tag in INLINE:
             if tag == "br":
                 add(" ")
             continue
-        current, links = None, 0
-        if tag in ("td", "th", "dt", "dd") and found[2]:
+        current, links, paragraph = None, 0, tag == "p" and not found[3]
+        if tag in ("td", "th", "dt", "dd") and found[3]:
             continue
         if len(tag) == 2 and tag[0] == "h" and tag[1] in "123456":
-            heading = not found[2]
+            heading = not found[3]
         if tag in VOID or tag in ("p", "li"):
             continue
-        if found[2]:
+        if found[3]:
             for k in range(len(open_) - 1, -1, -1):
                 if open_[k].tag == tag:
                     del open_[k:]
                     break
         else:
-            names = " ".join("".join(x) for x in NAMES.findall(found[4] or ""))
+            names = " ".join("".join(x) for x in NAMES.findall(found[5] or ""))
             main, inside = tag in MAIN_TAGS, any(x.main for x in open_)
             # An article's own header holds its title.
             own_header = tag == "header" and inside
@@ -154,6 +168,8 @@ def text_blocks(page: str) -> list[Block]:
                 # What holds the article is no aside, whatever its name; but comments are often articles of their own.
                 for x in open_:
                     x.named_aside &= x.discussion and tag == "article"
+                    # Some sites wrap the whole page in one form.
+                    x.aside &= x.tag != "form"
             open_.append(Element(tag, tag in ASIDE_TAGS and not own_header, named, named and bool(DISCUSSION_NAMES.search(names)), main))
     add(page[at:])
     return [b for b in blocks if b.text()]
@@ -164,7 +180,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     words = np.array([len(b.text().split()) for b in blocks], float)
     links = np.array([len(" ".join(b.linked).split()) for b in blocks], float) / np.maximum(words, 1)
     around = [np.concatenate([[0], x[:-1]]) if first else np.concatenate([x[1:], [0]]) for first in (1, 0) for x in (words, links)]
-    return np.column_stack([words, np.minimum(links, 1), *around, *([getattr(b, k) for b in blocks] for k in ("in_aside", "in_main", "heading"))])
+    return np.column_stack([words, np.minimum(links, 1), *around, *([getattr(b, k) for b in blocks] for k in ("in_aside", "in_main", "heading", "paragraph"))])
 
 
 @dataclass(frozen=True)

@@ -272,3 +272,16 @@ def test_pipeline_keeps_columns(spark, docs, tmp_path):
     assert set(docs.columns) < set(result.columns)
     kept = {r.doc_id for r in result.select("doc_id").collect()}
     assert not kept & {2, 3, 5, 6, 7, 8, 9, 12}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>First <svg class='i'/> part.</p><p>Second part.</p></article>", "First part.\n\nSecond part."),
+    ("<article><p>A <svg><title>x</title><path d='M0'/></svg>b <button>Share</button></p></article>", "A b"),
+    ("<form id=page><nav><a href=a>Home</a></nav><article><h1>Title</h1><p>Text one.</p></article></form>", "Title\n\nText one."),
+    ("<article><p>One two.</p><button class=x><p>Three four.</p><p>Five.</p></article>", "One two.\n\nThree four.\n\nFive."),
+    ("<nav><a href=a>Home</a></nav><div><h1>Old news</h1><p>It rained.</p><p>Then it stopped.</p></div><footer>About us</footer>",
+     "Old news\n\nIt rained.\n\nThen it stopped."),
+    ("<article><p>See also:</p><ul><li><a href=a>Other story</a></li></ul></article><aside><p>Buy this</p></aside>", "See also:\n\nOther story"),
+])
+def test_no_part_of_an_article_is_lost(page, text):
+    assert html_text.main_text(page) == text
