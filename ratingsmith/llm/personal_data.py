@@ -35,15 +35,21 @@ NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 CANDIDATES = {
     "email": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}\x20?(?:\(at\)|\[at\]|\{at\}|@)\x20?[A-Za-z0-9-]{2,63}\x20?(?:\(dot\)|\[dot\]|\.)\x20?[A-Za-z]{2,12}\b",
     "phone": r"(?<![A-Za-z0-9.+-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-]{1,2}[0-9]{2,8}){1,5}(?![A-Za-z0-9])",
+    "ip": r"(?<![0-9.])[0-9]{1,3}(?:\x20?(?:\[\.\]|\(\.\)|\[dot\]|\(dot\))\x20?[0-9]{1,3}){3}(?![0-9])",
+    "card": r"(?<![0-9])[0-9]{4}(?:[\x20._/-]{1,3}[0-9]{4}){3}(?![0-9])",
 }
 CONTEXT_CHARS = 24
+# Matches whose places are summed up together.
+RUN = 256
 PERSONAL_CONTEXT = r"(?i)\b(?:tel|phone|call|mobile|cell|fax|whatsapp|contact|mail|reach|write|anruf|telefon|appelez|llame)\b"
 OTHER_CONTEXT = r"(?i)\b(?:version|page|pages|isbn|section|chapter|row|item|order|invoice|dated?|year|between|approx|score|build)\b"
 FEATURES = ("digits", "groups", "longest", "spaces", "dots", "slashes", "brackets", "letters", "spelled_at", "personal", "other")
 
 # Invented examples for the classifier: '#' stands for a digit. First personal data, then lookalikes.
 PERSONAL_FORMS = ["(###) ###-####", "###-###-####", "0## ### ####", "0#### ######", "0#-##-##-##-##", "### ### ####",
-                  "name.##(at)mail.example", "first.last [at] site.example", "user## (at) host.example"]
+                  "name.##(at)mail.example", "first.last [at] site.example", "user## (at) host.example",
+                  "1##[.]##[.]#[.]1##", "##(dot)1##(dot)##(dot)#", "1# [.] # [.] # [.] ##",
+                  "####  ####  ####  ####", "####.####.####.####", "#### - #### - #### - ####"]
 OTHER_FORMS = ["20##-##-##", "##.##.20##", "##/##/20##", "#### ####", "19##-20##", "##.## ##.##", "### ####", "20## 20## 20##",
                "## ## ##", "##-##", "###.###.###", "log @ home.page", "## ### ###", "##.##"]
 PERSONAL_WORDS = ["call ", "phone: ", "tel. ", "contact ", "mobile ", "", "or ", "the "]
@@ -82,12 +88,20 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
 
     def place(found_: Column, between_: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(done, i - 1)["end"], F.lit(0)) + F.char_length(F.get(between_, i))
-            value = F.get(found_, i)
-            return F.concat(done, F.array(F.struct(
-                start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.char_length(value)).alias("end"), value.alias("value"))))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found_) - 1), _no_spans(), step)
+        lengths = F.transform(found_, lambda value, i: F.char_length(value) + F.char_length(F.get(between_, i)))
+
+        def ends(lengths_: Column) -> Column:
+            # Running sums by runs of matches, so that the work hardly outgrows the number of matches.
+            def total(run: Column, count: Column | int) -> Column:
+                return F.aggregate(F.slice(lengths_, run * RUN + 1, count), F.lit(0), lambda n, x: n + x)
+            runs = F.sequence(F.lit(0), F.floor((F.size(lengths_) - 1) / RUN).cast("int"))
+            before = F.aggregate(runs, F.array(F.lit(0)), lambda done, run: F.concat(done, F.array(F.element_at(done, -1) + total(run, RUN))))
+            return let(before, lambda before_: F.transform(lengths_, lambda x, i: F.get(
+                before_, F.floor(i / RUN).cast("int")) + total(F.floor(i / RUN).cast("int"), i % RUN + 1)))
+
+        return let(let(lengths, ends), lambda ends_: F.transform(found_, lambda value, i: F.struct(
+            (F.get(ends_, i) - F.char_length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+            F.get(ends_, i).alias("end"), value.alias("value"))))
 
     placed = let(found, lambda f: F.when(F.size(f) > 0, let(between, lambda b: place(f, b))).otherwise(_no_spans()))
     needed = NEEDS[kind] if pattern == PATTERNS[kind] else None
@@ -177,7 +191,13 @@ def classified_spans(text: Column, model: GBTClassificationModel, threshold: flo
                 margin = margin + F.lit(float(weight)) * _compile(root, {k: f[k] for k in FEATURES})
             return 1 / (1 + F.exp(-2 * margin)) >= threshold
         return let(packed, score)
-    return F.concat(*[F.filter(matches(text, k, p), personal) for k, p in CANDIDATES.items()])
+    # Written loosely, addresses and card numbers still have to be valid ones, and no phone number is as long as a card's.
+    possible = VALID | {"phone": lambda m: F.length(_digits(m)) <= 15}
+
+    def proposed(kind: str, pattern: str) -> Column:
+        plain = {"ip": lambda m: F.regexp_replace(m, "[^0-9]+", ".")}.get(kind, lambda m: m)
+        return F.filter(matches(text, kind, pattern), lambda s: possible[kind](plain(s["value"])))
+    return F.concat(*[F.filter(proposed(k, p), personal) for k, p in CANDIDATES.items()])
 
 
 def _listed(spans: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -192,6 +193,24 @@ def test_personal_data(spark):
     assert not got[2].spans and not got[3].spans and not got[4].strict
 
 
+def test_classifier_adds_loosely_written_data(spark):
+    # Made-up contact data for this test.
+    loose = ["10[.]0[.]0[.]17", "4111  1111  1111  1111", "jane.doe (at) mail.example", "(020) 7946-0958"]
+    texts = [f"Contact {value} now" for value in loose] + [
+        "Version 10[.]0[.]0[.]999 of it", "Order 4111  1111  1111  1112 is late", "Dated 2024-05-17 or page 12-14"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [s["value"] for s in r.spans] for r in found} == {i: loose[i:i + 1] for i in range(len(texts))}
+    assert not any(r.strict for r in found)
+
+
+def test_a_text_full_of_numbers_takes_seconds(spark):
+    text = "nö " + " x ".join(f"{i}.1.1.7" for i in range(50_000))
+    started = time.monotonic()
+    (row,) = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("strict").collect()
+    assert time.monotonic() - started < 60
+    assert len(row.strict) == 256 and all(text[s["start"]:s["end"]] == s["value"] for s in row.strict)
+
+
 def test_language_model_probabilities(docs, texts):
     scored = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
     def tokens(text):
