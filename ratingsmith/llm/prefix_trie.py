@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingsmith.llm.lookups import look_up
+from ratingsmith.operators.joins import look_up
 from ratingsmith.session import checkpointed
 
 # Turns are numbered, and paths joined, in runs of this many places.
@@ -31,9 +31,10 @@ RUN = 4096
 
 
 def number_turns(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``position`` from 1, ``role`` and ``text`` in order of ``turn``, null first.
+    """``conv_id``, ``position`` from 1, ``key`` and ``chars`` of every turn, in order of ``turn``, null first.
 
-    Equal turns are ordered by role and text; a null role or text becomes
+    ``key`` stands for role and text, and ``chars`` is the text's length, so texts are moved once only.
+    Equal turns are ordered by role and text; a null role or text counts as
     empty.  A long conversation is numbered in runs of its turn numbers, by many tasks.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
@@ -42,21 +43,17 @@ def number_turns(turns: DataFrame) -> DataFrame:
     runs = rows.groupBy("conv_id", "run").count().select(
         F.col("conv_id").alias("_conv"), F.col("run").alias("_run"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("conv_id", "run").orderBy(F.asc_nulls_first("turn"), "role", "text")
-    numbered = rows.withColumn("place", F.row_number().over(within))
+    key = F.sha2(F.concat_ws("\x00", F.char_length("role"), "role", "text"), 256)
+    numbered = rows.withColumn("place", F.row_number().over(within)).select(
+        "conv_id", "run", "place", key.alias("key"), F.char_length("text").alias("chars"))
     return numbered.join(runs, (F.col("conv_id") == F.col("_conv")) & F.col("run").eqNullSafe(F.col("_run"))).select(
-        "conv_id", (F.col("before") + F.col("place")).alias("position"), "role", "text")
-
-
-def _half_print(digest: Column, start: int) -> Column:
-    return F.conv(F.substring(digest, start, 15), 16, 10).cast("long")
+        "conv_id", (F.col("before") + F.col("place")).alias("position"), "key", "chars")
 
 
 def _prints(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``block`` (the place, from 0), 120 bits that stand for turn and place, and the text's length."""
-    digest = F.sha2(F.concat_ws("\x00", "position", F.char_length("role"), "role", "text"), 256)
-    hashed = turns.select("conv_id", (F.col("position") - 1).alias("block"), digest.alias("digest"), F.char_length("text").alias("chars"))
-    return hashed.select("conv_id", "block", _half_print(F.col("digest"), 1).alias("x"), _half_print(F.col("digest"), 17).alias("y"),
-                         F.lit(1).cast("long").alias("turns"), "chars")
+    """``conv_id``, ``block`` (the place, from 0), 128 bits that stand for turn and place, and the text's length."""
+    return turns.select("conv_id", (F.col("position") - 1).alias("block"), F.xxhash64("position", "key").alias("x"),
+                        F.xxhash64("key", "position").alias("y"), F.lit(1).cast("long").alias("turns"), "chars")
 
 
 def _named(parts: DataFrame) -> DataFrame:
@@ -156,9 +153,9 @@ def _ends(conversations: DataFrame, paths: DataFrame, root: int) -> DataFrame:
 def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """One row for each distinct opening sequence of turns, the empty one (``depth`` 0) included.
 
-    ``turns`` has ``conv_id``, ``position`` (1, 2, ... without gaps), ``role``
-    and ``text``, as ``number_turns`` gives them; a null role or text counts as
-    empty.  ``conversations`` lists every ``conv_id`` once or more, also those without turns.
+    ``turns`` has ``conv_id``, ``position`` (1, 2, ... without gaps), ``key``
+    and ``chars``, as ``number_turns`` gives them.  ``conversations`` lists
+    every ``conv_id`` once or more, also those without turns.
 
     A node is named after the smallest conversation that begins with its
     turns.  Columns: ``conv_id`` (that name), ``depth``, ``parent_conv_id``,
@@ -167,7 +164,6 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     once would save) and ``ends_sha256``, a digest of the ascending ids of the
     conversations that end here.  Without conversations there is no row.
     """
-    turns = turns.withColumns({c: F.coalesce(c, F.lit("")) for c in ("role", "text")})
     conversations = checkpointed(conversations.select(F.col("conv_id").cast("long")).distinct())
     prints = checkpointed(_prints(turns))
     deepest = (prints.agg(F.max("block")).first()[0] or 0) + 1

@@ -114,8 +114,9 @@ def test_trie_equals_all_prefixes(spark, monkeypatch):
     made = {c: [(draw.choice(["user", ""]), draw.choice("ab") * draw.randint(0, 2)) for _ in range(draw.choice([0, 1, 2, 3, 37, 40]))]
             for c in range(-5, 120)}
     made |= {c: made[7] for c in range(120, 400)}
-    turns = spark.createDataFrame([(c, p, r or None, t or None, 0) for c, ts in made.items() for p, (r, t) in enumerate(ts, 1)],
-                                  "conv_id long, position long, role string, text string, node long")
+    turns = prefix_trie.number_turns(spark.createDataFrame(
+        [(c, p, r or None, t or None, 0) for c, ts in made.items() for p, (r, t) in enumerate(ts)],
+        "conv_id long, turn long, role string, text string, node long"))
     ids = spark.createDataFrame([(c,) for c in [*made, *made]], "conv_id long")
     assert sorted((tuple(r) for r in prefix_trie.prefix_trie(turns, ids).collect()), key=repr) == tree(made)
     assert not prefix_trie.prefix_trie(turns.where("false"), ids.where("false")).collect()
@@ -125,7 +126,9 @@ def test_trie_equals_all_prefixes(spark, monkeypatch):
 
 def test_turns_are_numbered_in_order(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie, "RUN", 4)
-    rows = [(1, t, "user", str(t)) for t in (9, 2, 5, 2, 30, -1)] + [(1, None, None, "x"), (1, None, None, None), (2, 3, "user", "y")]
-    got = prefix_trie.number_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-    assert [r.text for r in sorted(got, key=lambda r: (r.conv_id, r.position))] == ["", "x", "-1", "2", "2", "5", "9", "30", "y"]
-    assert [r.position for r in sorted(got)] == [1, 2, 3, 4, 5, 6, 7, 8, 1]
+    rows = [(1, t, "user", str(t)) for t in (9, 2, 5, 2, 30, -1)] + [(1, 31, "user", "")] + [(1, None, None, "x"), (1, None, None, None), (2, 3, "user", "y")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = sorted(prefix_trie.number_turns(turns).collect())
+    assert [r.position for r in got] == [1, 2, 3, 4, 5, 6, 7, 8, 9, 1]
+    assert [r.chars for r in got] == [0, 1, 2, 1, 1, 1, 1, 2, 0, 1]
+    assert got[3].key == got[4].key and len({r.key for r in got}) == 9
