@@ -162,7 +162,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, held_out: int = 0) -> Gramma
         F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, MAX_LABELLED / max(usable.count(), 1))
     drawn = usable.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("_id")).select(
+    # Drawn labels are bounded by ``MAX_LABELLED``, so the texts stay where they are.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select(
         part_of(F.col("doc_id")).alias("part"), "text", "toxic").checkpoint()
     tuning = (held_out + 1) % PARTS
     grammar = Grammar(learn_weights(labelled.where(F.col("part") != tuning)), np.zeros(len(PATHS) + 1))
