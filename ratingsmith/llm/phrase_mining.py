@@ -29,7 +29,7 @@ from ratingsmith.llm.tables import read_corpus_table
 from ratingsmith.operators.joins import look_up
 from ratingsmith.session import checkpointed
 
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 21
 UNKNOWN_LANGUAGE = "und"
 
 # Kinds of bytes: parts of words, spaces between words, and ends of a piece of text.
