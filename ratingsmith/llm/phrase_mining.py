@@ -31,6 +31,8 @@ from ratingsmith.session import checkpointed
 
 SHARD_BYTES = 1 << 21
 UNKNOWN_LANGUAGE = "und"
+# Bits for each frequent phrase in the filter; at 16 about one rare phrase in 400 gets through.
+FILTER_BITS = 16
 
 # Kinds of bytes: parts of words, spaces between words, and ends of a piece of text.
 _LETTER, _SPACE, _BREAK = 0, 1, 2
@@ -184,11 +186,13 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
         level = checkpointed(summed.where((F.col("a") >= min_count) | (F.col("phrase") == "")))
         found.append(level.select("lang", F.when(F.col("phrase") == "", 0).otherwise(size).alias("size"), "phrase", "a"))
         phrases = level.where("phrase <> ''").select(F.col("phrase").alias("text"))
-        if phrases.isEmpty():
+        known = phrases.count()
+        if not known:
             break
         # The filter keeps what comes twice, so each phrase is sent twice.
         frequent = repeat_filter.repeated_only(
-            phrases, lambda data, offsets: np.repeat(buffers.RollingHash(data).ranges(offsets[:-1], offsets[1:]), 2))
+            phrases, lambda data, offsets: np.repeat(buffers.RollingHash(data).ranges(offsets[:-1], offsets[1:]), 2),
+            bits=known * FILTER_BITS)
     return reduce(DataFrame.unionByName, found)
 
 

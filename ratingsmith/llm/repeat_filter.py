@@ -109,13 +109,14 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([_bitmap(_bits(prints[counts > 1]))], pa.binary())], ["slice", "twice"])
 
 
-def repeated_only(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def repeated_only(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray], bits: int | None = None) -> np.ndarray:
     """A filter like that of ``twice_seen`` for texts with many hashes, most of them unique.
 
     Tasks send 4 bytes a hash instead of filters, so the shuffle grows with
-    the text alone, and unique hashes take no room in the filter.
+    the text alone, and unique hashes take no room in the filter.  ``bits``
+    is its size where the number of repeated hashes is known.
     """
-    n_slices = filter_bits(docs) // SLICE_BITS
+    n_slices = (filter_bits(docs) if bits is None else min(max(bits, MIN_BITS), MAX_BITS)) // SLICE_BITS
     sent = docs.select("text").mapInArrow(lambda x: _send(x, hashes_of, n_slices), "slice long, prints binary")
     return _collected(sent.repartition("slice").mapInArrow(_repeated, "slice long, twice binary"), n_slices)
 
