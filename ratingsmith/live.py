@@ -20,7 +20,7 @@ from ratingsmith.session import build_session
 from ratingsmith.sources import tables
 from ratingsmith.sources.replay import size_in_bytes
 from ratingsmith.sources.topics import from_kafka_records, partitioned_offset
-from ratingsmith.streaming import jobs
+from ratingsmith.streaming import jobs, trending
 
 
 def log_records(spark: SparkSession, source: str, path: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
@@ -46,7 +46,11 @@ def _extract(records: DataFrame, data_dir: str, root: str, trigger: dict | None)
     return [jobs.start_log_extract(records, os.path.join(root, "payloads"), os.path.join(root, "checkpoint"), trigger)]
 
 
-SERVICES = {"online": _online, "ingest": _ingest, "extract": _extract}
+def _trending(records: DataFrame, data_dir: str, root: str, trigger: dict | None) -> list[StreamingQuery]:
+    return [trending.start_trending(records, os.path.join(root, "trending"), os.path.join(root, "checkpoint"), trigger)]
+
+
+SERVICES = {"online": _online, "ingest": _ingest, "extract": _extract, "trending": _trending}
 
 
 def start(spark: SparkSession, argv: list[str]) -> list[StreamingQuery]:

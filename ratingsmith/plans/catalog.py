@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ratingsmith.plans import catalogue, events, factors, jobs, lists, models, online, ratings_quality, related, statistics, streams
+from ratingsmith.plans import catalogue, events, factors, jobs, lists, models, online, ratings_quality, related, release, statistics, streams
 
 RUNNABLE = {
     "rating_counts": statistics.rating_counts,
@@ -48,6 +48,7 @@ RUNNABLE = {
     "top_similar_candidates": online.top_similar_candidates,
     "candidate_scores": online.candidate_scores,
     "online_recommendations": online.online_recommendations,
+    "online_quality_job": online.online_quality_job,
     "train_test_split": models.train_test_split,
     "als_train": models.als_train,
     "als_user_recs": models.als_user_recs,
@@ -58,11 +59,13 @@ RUNNABLE = {
     "statistics_job": jobs.statistics_job,
     "offline_job": jobs.offline_job,
     "tune_job": jobs.tune_job,
+    "model_release_job": release.model_release_job,
     "publish_lists_job": lists.publish_lists_job,
     "new_user_job": lists.new_user_job,
     "ranking_quality_job": lists.ranking_quality_job,
     "co_rating_job": related.co_rating_job,
     "new_product_job": related.new_product_job,
+    "variant_groups_job": related.variant_groups_job,
     "log_extract_stream": streams.log_extract_stream,
     "log_extract_restart": streams.log_extract_restart,
     "rating_event_stream": streams.rating_event_stream,
@@ -71,6 +74,7 @@ RUNNABLE = {
     "stream_rating_counts": streams.stream_rating_counts,
     "rating_ingest_job": streams.rating_ingest_job,
     "stream_late_events": streams.stream_late_events,
+    "trending_now_stream": streams.trending_now_stream,
     "online_job": streams.online_job,
     "online_job_restart": streams.online_job_restart,
     "live_online_job": streams.live_online_job,

@@ -155,3 +155,13 @@ SELECT to_timestamp(2 * floor(epoch(l.logged_at) / 2)) AS batch_start, count(*)
        count(*) FILTER (WHERE newer > 0) AS late_events, count(*) FILTER (WHERE newer BETWEEN 1 AND 20) AS late_in_history
 FROM n JOIN log_records l ON l.log_offset = n.event_id GROUP BY batch_start
 """
+
+TRENDING_NOW_SQL = f"""
+WITH {EVENTS_PARSED}, w AS (
+  SELECT unnest(range(1, 25)) + CAST(floor(epoch(l.logged_at) / 3600) AS BIGINT) AS hour, product_id, user_id
+  FROM events_sql e JOIN log_records l ON l.log_offset = e.event_id
+), n AS (SELECT hour, product_id, count(DISTINCT user_id) AS raters FROM w GROUP BY ALL)
+SELECT to_timestamp(hour * 3600) AS window_end,
+       CAST(row_number() OVER (PARTITION BY hour ORDER BY raters DESC, product_id) AS INTEGER) AS rank, product_id, raters
+FROM n QUALIFY rank <= 20
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsmith.operators import online
+from ratingsmith.operators import online, online_quality
 from ratingsmith.plans.sqltext import EVENTS_PARSED, HISTORY_PARSED
 from ratingsmith.sources import tables
 from ratingsmith.sources.logs import parse_events
@@ -125,3 +125,30 @@ LIVE_RECS_SQL = f"WITH {EVENTS_PARSED}, {_EDGES}, {_LIVE_HISTORY}, {_TOP}, {_SCO
 def online_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online job's final table computed from the whole log at once."""
     return online.recommend(*_inputs(spark, data_dir))
+
+
+def online_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the online lists held the product that the user rated next, by position in the list."""
+    events, edges, _ = _inputs(spark, data_dir)
+    return online_quality.hits_by_position(events, edges, tables.ratings(spark, data_dir))
+
+
+# Each judged event stands for a user of its own.
+ONLINE_QUALITY_SQL = f"""
+WITH {EVENTS_PARSED}, {_EDGES}, ev AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS p FROM events_sql
+), seen AS (
+  SELECT n.event_id, o.product_id FROM ev n JOIN ev o ON o.user_id = n.user_id AND o.p < n.p
+  UNION SELECT n.event_id, r.product_id FROM ev n JOIN ratings r ON r.user_id = n.user_id AND coalesce(r.rated_at < n.event_ts, true)
+), judged AS (
+  SELECT * FROM ev WHERE p > 1 AND (event_id, product_id) NOT IN (SELECT (event_id, product_id) FROM seen)
+), hist AS (
+  SELECT n.event_id AS user_id, n.p - o.p AS hpos, o.product_id, o.score
+  FROM judged n JOIN ev o ON o.user_id = n.user_id AND o.p BETWEEN n.p - 21 AND n.p - 1
+), rated AS (SELECT event_id AS user_id, product_id FROM seen), {_TOP}, {_SCORED}, lists AS (
+  SELECT s.user_id, s.product_id, row_number() OVER (PARTITION BY s.user_id ORDER BY s.score DESC, s.product_id) AS position FROM s
+)
+SELECT CAST(x.position AS INTEGER) AS position, (SELECT count(*) FROM judged) AS judged, count(l.user_id) AS shown, count(j.event_id) AS hits
+FROM (SELECT unnest(range(1, 21)) AS position) x LEFT JOIN lists l ON l.position = x.position
+LEFT JOIN judged j ON j.event_id = l.user_id AND j.product_id = l.product_id GROUP BY x.position
+"""
