@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.llm import (decontamination, html_text, language_model, line_dedup, mixing, near_dedup, passage_dedup,
                              personal_data, quality_rules, toxicity)
-from ratingsmith.llm.components import connected_components
+from ratingsmith.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -93,6 +93,13 @@ def test_lines_stay_in_the_first_document_only(docs, texts):
         assert got[i] == want
 
 
+def test_a_line_in_very_many_documents(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('A line that all share\nown ', id, ' text of it') AS text")
+    got = line_dedup.drop_repeated_lines(docs)
+    assert got.where("text LIKE 'A line%'").collect() == [(0, "A line that all share\nown 0 text of it")]
+    assert got.where("text = concat('own ', doc_id, ' text of it')").count() == 4999
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, text in texts.items():
@@ -151,7 +158,9 @@ def test_passages_match_byte_by_byte_search(docs, texts):
     assert got == want
 
 
-def test_benchmark_passages(spark, docs, texts):
+@pytest.mark.parametrize("broadcast_windows", [decontamination.BROADCAST_WINDOWS, 0])
+def test_benchmark_passages(spark, docs, texts, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
     words = WORD.findall(texts[4])
     benchmark = spark.createDataFrame([("q1", "? " + re.sub("[a-z]", lambda m: m[0].upper(), " ".join(words[20:35]))), ("q2", None), ("q3", "one, TWO"), ("q4", "!!")],
                                       "item_id string, text string")
