@@ -4,7 +4,8 @@ Benchmark items are cut into windows of consecutive normalised words, which
 form a broadcast hash set.  Document words are scanned window by window
 against it, every hash hit is verified on the words themselves, and the hit
 spans or the whole documents are removed.  Everything is built-in
-expressions, and no document text is shuffled to find the hits.
+expressions, and no document text is shuffled to find the hits.  A test set
+beyond ``BROADCAST_WINDOWS`` is matched by a shuffle of window hashes instead.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ratingsmith.llm.expressions import ascii_lower, split_words
 from ratingsmith.llm.tables import read_corpus_table
-from ratingsmith.operators.joins import broadcast_if_small
+from ratingsmith.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from ratingsmith.session import checkpointed
 
 # Everything but letters, digits and characters beyond ASCII, once A-Z are lower-cased.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -24,6 +26,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
 # Hits are looked up by their first words and verified on all of them.
 KEY_WORDS = 4
+# Up to so many benchmark windows are sent to every executor.
+BROADCAST_WINDOWS = DEFAULT_BROADCAST_ROWS
 
 
 def normalised_words(text: Column) -> Column:
@@ -54,18 +58,10 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
                          _phrase(F.col("words"), F.col("at"), F.col("length")).alias("phrase")).distinct()
 
 
-def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document with a benchmark passage: merged word spans and the items found.
-
-    Columns ``doc_id``, ``spans`` (start and end word, end exclusive) and
-    ``items`` (sorted).  Rows with a null id or text have no hits; rows that
-    share an id count as one document.
-    """
-    windows = broadcast_if_small(benchmark_windows(benchmark, window))
+def _scan(words: DataFrame, windows: DataFrame) -> DataFrame:
+    """Windows that occur in ``words``, looked up in a broadcast set by their first words, then compared in full."""
     key_words = sorted(r["key_words"] for r in windows.select("key_words").distinct().collect()) or [KEY_WORDS]
     at = F.col("at")
-    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    words = texts.select("doc_id", normalised_words(F.col("text")).alias("words"))
     starts = words.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
     if len(key_words) == 1:
         keyed = starts.select("doc_id", "words", "at", _key(F.col("words"), at, key_words[0]).alias("key"),
@@ -75,9 +71,33 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
         keyed = starts.select("doc_id", "words", "at", F.explode(keys).alias("k")).select(
             "doc_id", "words", "at", "k.key", F.col("k.n").alias("key_words"))
     same = _phrase(F.col("words"), at, F.col("length")) == F.col("phrase")
-    hits = keyed.join(windows, ["key", "key_words"]).where(same)
+    return keyed.join(F.broadcast(windows), ["key", "key_words"]).where(same).select("doc_id", "at", "length", "item_id")
+
+
+def _shuffled(words: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same for a set too large to broadcast: hashes of whole windows meet, and only the hits go back to the words."""
+    lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())
+    hashes = F.array(*[F.struct(F.lit(n).alias("length"), F.xxhash64(_phrase(F.col("words"), F.col("at"), F.lit(n))).alias("hash"))
+                       for n in lengths])
+    places = words.select("doc_id", "words", F.posexplode("words").alias("at", "word")).select("doc_id", "at", F.inline(hashes))
+    found = places.join(windows.select("length", "item_id", "phrase", F.xxhash64("phrase").alias("hash")), ["length", "hash"])
+    same = _phrase(F.col("words"), F.col("at"), F.col("length")) == F.col("phrase")
+    return words.join(broadcast_if_small(found), "doc_id").where(same).select("doc_id", "at", "length", "item_id")
+
+
+def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per document with a benchmark passage: merged word spans and the items found.
+
+    Columns ``doc_id``, ``spans`` (start and end word, end exclusive) and
+    ``items`` (sorted).  Rows with a null id or text have no hits; rows that
+    share an id count as one document.
+    """
+    windows = checkpointed(benchmark_windows(benchmark, window))
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    words = texts.select("doc_id", normalised_words(F.col("text")).alias("words"))
+    hits = (_scan if windows.count() <= BROADCAST_WINDOWS else _shuffled)(words, windows)
     grouped = hits.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct(at.alias("start"), (at + F.col("length")).alias("end")))).alias("found"),
+        F.sort_array(F.collect_set(F.struct(F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end")))).alias("found"),
         F.sort_array(F.collect_set("item_id")).alias("items"))
     return grouped.select("doc_id", _merge_spans(F.col("found")).alias("spans"), "items")
 
