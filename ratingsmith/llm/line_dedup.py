@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from ratingsmith.llm import buffers, repeat_filter
 from ratingsmith.llm.tables import read_corpus_table
-from ratingsmith.session import checkpoint_root
+from ratingsmith.operators.joins import look_up
+from ratingsmith.session import checkpointed
 
 MIN_CHARS = 10
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
@@ -99,10 +100,10 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     document that keeps the line.  Null texts and rows without an id are
     unchanged; rows that share an id count as one document.
     """
-    checkpoint_root(docs.sparkSession)
-    suspects = suspected_repeats(docs).checkpoint()
-    kept_by = suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    dropped = (suspects.join(kept_by, "line").where("doc_id > first")
+    suspects = checkpointed(suspected_repeats(docs))
+    kept_by = checkpointed(suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"))
+    # A line that very many documents share is sent to them, so they don't meet in one task.
+    dropped = (look_up(suspects, kept_by, ["line"]).where("doc_id > first")
                .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_dropped")))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     joined = packed.join(dropped, F.col("doc.doc_id") == F.col("_of"), "left")
