@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from ratingsmith.plans import catalogue, events, factors, jobs, lists, models, online, ratings_quality, related, release, statistics, streams
+from ratingsmith.plans import (catalogue, events, export, factors, jobs, lists, models, online, ratings_quality, related, release,
+                               statistics, streams)
 
 RUNNABLE = {
     "rating_counts": statistics.rating_counts,
@@ -60,6 +61,7 @@ RUNNABLE = {
     "offline_job": jobs.offline_job,
     "tune_job": jobs.tune_job,
     "model_release_job": release.model_release_job,
+    "export_documents_job": export.export_documents_job,
     "publish_lists_job": lists.publish_lists_job,
     "new_user_job": lists.new_user_job,
     "ranking_quality_job": lists.ranking_quality_job,
