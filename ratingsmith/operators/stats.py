@@ -1,6 +1,6 @@
 """Popularity statistics over the rating store.
 
-Every aggregate here is decomposable, so Spark computes partial results on
+Every aggregate here but the sketches is decomposable, so Spark computes partial results on
 the map side before the shuffle; a product holding a large share of all
 ratings therefore costs one partial row per input partition, not a hot
 reducer.  Distinct counts are computed in two explicit stages (first per
@@ -10,11 +10,16 @@ key and user, then per key) rather than through the ``Expand`` plan that
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingsmith.functions.dates import year_month
 
+# Ratings whose sketches a task holds at once: 340 MB at most, where each rating is a group of its own.
+SKETCHED_ROWS = 200_000
+
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """Ratings per product over all time; repeats, zero scores and null times count."""
@@ -120,16 +125,27 @@ def monthly_active_raters(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def dealt_by(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
+    """``rows`` dealt by ``keys`` to tasks of about ``rows_per_task`` rows.
+
+    A grouping by ``keys``, or more columns, needs no further shuffle then, and a
+    task's memory for its groups stays the same however many rows there are.
+    """
+    tasks = max(math.ceil(rows.count() / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def approx_distinct_raters(ratings: DataFrame, tz: str = "UTC", rsd: float = 0.03) -> DataFrame:
     """HyperLogLog++ estimate of distinct raters per month and product.
 
-    The sketch is merged map-side, so the cost per group is a fixed-size
-    register array however many ratings a hot product has.  ``rsd`` 0.03
-    (2,048 registers) keeps over 99.8% of groups within 15% of the exact
-    count on the test tables while shuffling half the bytes of 0.02.
+    A group costs a fixed-size register array however many ratings a hot
+    product has in a month.  Most groups have few ratings, so the ratings are
+    shuffled rather than the arrays, and a task holds the arrays of
+    ``SKETCHED_ROWS`` ratings at most.  ``rsd`` 0.03 (2,048 registers) keeps
+    over 99.8% of groups within 15% of the exact count on the test tables.
     """
     dated = with_year_month(ratings.select("user_id", "product_id", "rated_at"), tz)
-    return dated.groupBy("yearmonth", "product_id").agg(
+    return dealt_by(dated, ["yearmonth", "product_id"], SKETCHED_ROWS).groupBy("yearmonth", "product_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("raters_estimate"))
 
 

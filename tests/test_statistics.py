@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ratingsmith.operators import stats as st_operators
 from ratingsmith.plans import statistics as st
 from tests.conftest import duck_for, normalise
 
@@ -57,3 +58,11 @@ def test_approx_distinct_raters_close(spark, sf001):
     within = sum(abs(est[k] - exact[k]) <= 0.15 * exact[k] for k in exact)
     assert within >= 0.99 * len(exact)
     assert min(est.values()) >= 1
+
+
+def test_tasks_hold_few_sketches(spark, monkeypatch):
+    monkeypatch.setattr(st_operators, "SKETCHED_ROWS", 10)
+    ratings = spark.createDataFrame([(user, user % 7, 1_600_000_000) for user in range(300)], "user_id long, product_id long, rated_at long")
+    raters = st_operators.approx_distinct_raters(ratings)
+    assert raters.rdd.getNumPartitions() == 30
+    assert {r.product_id for r in raters.collect()} == set(range(7))
