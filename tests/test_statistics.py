@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ratingsmith.operators import ratings_quality
 from ratingsmith.operators import stats as st_operators
 from ratingsmith.plans import statistics as st
 from tests.conftest import duck_for, normalise
@@ -66,3 +67,12 @@ def test_tasks_hold_few_sketches(spark, monkeypatch):
     raters = st_operators.approx_distinct_raters(ratings)
     assert raters.rdd.getNumPartitions() == 30
     assert {r.product_id for r in raters.collect()} == set(range(7))
+
+
+def test_tasks_compare_few_ratings(spark, monkeypatch):
+    monkeypatch.setattr(ratings_quality, "COMPARED_ROWS", 10)
+    rows = [(user, user % 7, 3.0, None) for user in range(298)]
+    copies = ratings_quality.exact_duplicate_ratings(
+        spark.createDataFrame(rows + rows[:2], "user_id long, product_id long, score double, rated_at long"))
+    assert copies.rdd.getNumPartitions() == 30
+    assert sorted((r.user_id, r.copies) for r in copies.collect()) == [(0, 2), (1, 2)]
