@@ -9,11 +9,12 @@ independent samples, at a cost near-linear in the set's size.
 
 Bands of coordinates become sort keys.  Equal sets collapse to one
 representative first.  In each run of equal keys a document is compared with
-its nearest neighbours in sketch order and with the run's most typical
-documents, which joins most of a large group at a cost in proportion to its
-size.  Where a run still holds several components afterwards, every pair of
-documents from two of them is compared, in blocks of bounded size: first their
-sketches, then the full shingle sets.  No pair links without the latter.
+the run's most typical one, and unless both are much alike also with a few more
+typical ones and its nearest neighbours in sketch order, which joins most of a
+large group at a cost in proportion to its size.  Where a run still holds
+several components afterwards, every pair of documents from two of them is
+compared, in blocks of bounded size: first their sketches, then the full
+shingle sets.  No pair links without the latter.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ NEIGHBOURS, TYPICAL = 6, 3
 # Of the 8 coordinates after a shared band, so many must agree before texts are compared: a pair of similarity
 # 0.8 fails that in 6 of 100 of its shared bands, and one of 0.85 in 2, but it shares about 8 or 11 bands.
 EIGHTS, MIN_AGREEING = np.arange(0, 64, 8), 5
+# A document that agrees in so many with its run's most typical one is first compared with that one alone.
+SETTLED = 7
 # A block of a run holds documents of about so many shingles; a document counts as LEAST_SHINGLES at least.
 BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 20, 512
 # Shingles compared at once, and the number of document ids up to which they are sent to every executor.
@@ -120,6 +123,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.filter(pa.array(same[1:] | same[:-1]))
 
 
+def _agreeing(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of the 8 coordinates in ``near`` the rows ``a`` and ``b`` share."""
+    return (near[a, None] >> EIGHTS & 255 == near[b, None] >> EIGHTS & 255).sum(axis=1)
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of rows within runs of equal ``band``, from rows sorted by band and order."""
     carried = None
@@ -127,11 +135,6 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches([batch]) if carried is None else pa.concat_tables([carried, pa.Table.from_batches([batch])])
         ids, band, near = (table.column(c).to_numpy() for c in ("doc_id", "band", "near"))
         carried = table.slice(max(0, len(ids) - NEIGHBOURS))
-        a, b = [], []
-        for step in range(1, NEIGHBOURS + 1):
-            same = np.flatnonzero(band[step:] == band[:-step]) if len(band) > step else np.zeros(0, np.int64)
-            a.append(same)
-            b.append(same + step)
         # The most typical documents of a run share the most frequent order value.
         new = np.ones(len(ids), bool)
         new[1:] = (band[1:] != band[:-1]) | (near[1:] != near[:-1])
@@ -141,13 +144,19 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = by_band[np.concatenate([[True], band[starts][by_band][1:] != band[starts][by_band][:-1]])] if len(ids) else by_band
         run = np.searchsorted(np.sort(band[starts[top]]), band)
         top = top[np.argsort(band[starts[top]])]
-        for k in range(TYPICAL):
-            typical = starts[top] + np.minimum(k, lengths[top] - 1)
-            a.append(typical[run])
-            b.append(np.arange(len(ids)))
+        every, run_starts, run_lengths = np.arange(len(ids)), starts[top][run], lengths[top][run]
+        # Settled documents join each other through the most typical one.
+        settled = _agreeing(near, run_starts, every) >= SETTLED
+        a, b = [run_starts], [every]
+        for k in range(1, TYPICAL):
+            a.append((run_starts + np.minimum(k, run_lengths - 1))[~settled])
+            b.append(every[~settled])
+        for step in range(1, NEIGHBOURS + 1):
+            same = np.flatnonzero((band[step:] == band[:-step]) & ~(settled[step:] & settled[:-step])) if len(band) > step else every[:0]
+            a.append(same)
+            b.append(same + step)
         a, b = np.concatenate(a), np.concatenate(b)
-        agreeing = (near[a, None] >> EIGHTS & 255 == near[b, None] >> EIGHTS & 255).sum(axis=1)
-        likely = agreeing >= MIN_AGREEING
+        likely = _agreeing(near, a, b) >= MIN_AGREEING
         a, b = ids[a[likely]], ids[b[likely]]
         low, high = np.minimum(a, b), np.maximum(a, b)
         pairs = np.unique(np.stack([low, high], axis=1)[low < high], axis=0)

@@ -8,6 +8,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,12 @@ def test_copies_linked_only_through_an_original_with_a_middle_id(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_much_alike_documents_are_compared_with_one():
+    n = 500
+    run = pa.RecordBatch.from_pydict({"doc_id": np.arange(n), "band": np.full(n, 7), "near": np.full(n, 5)})
+    assert sum(b.num_rows for b in near_dedup._candidates(iter([run]))) == n - 1
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     common, own = rng.integers(0, 2**63, 800, dtype=np.uint64), rng.integers(0, 2**63, (2, 100), dtype=np.uint64)
