@@ -11,6 +11,10 @@ Phrases grow by one word a round.  A phrase can only be frequent if the phrases
 without its first and without its last word are, so each round indexes only the
 places where both are.  They are looked up in a hashed filter of bounded size,
 which may let a rare phrase through to the exact sums but never loses one.
+
+Most pairs of frequent words are rare, and their number grows faster than the
+text.  So pairs are first counted by 4-byte hashes, and only those whose hash
+comes often enough are sent as text and summed.
 """
 
 from __future__ import annotations
@@ -120,23 +124,43 @@ class ShardIndex:
         return self.order[opening], counts
 
 
-def _promising(words: Words, size: int, frequent: np.ndarray | None) -> np.ndarray:
-    """Words within phrases of ``size`` words whose two shorter phrases may both be frequent."""
-    covered = np.zeros(len(words.starts) + 1, np.int64)
+def _promising(words: Words, size: int, frequent: np.ndarray | None, held: int) -> np.ndarray:
+    """Whether a phrase of ``size`` words that may be frequent starts at each word.
+
+    The filter ``frequent`` has phrases of ``held`` words: the phrase itself, or those without its first and last word.
+    """
     if frequent is None:
-        return np.arange(len(words.starts))
-    first, hashes = words.phrases(size - 1)
+        return np.ones(len(words.starts), bool)
+    first, hashes = words.phrases(held)
     passed = np.zeros(len(words.starts) + 1, bool)
     passed[first] = repeat_filter.contains(frequent, hashes)
-    both = np.flatnonzero(passed[:-1] & passed[1:])
-    both = both[both + size <= len(words.starts)]
-    both = both[words.piece[both] == words.piece[both + size - 1]]
-    np.add.at(covered, both, 1)
-    np.add.at(covered, both + size, -1)
-    return np.flatnonzero(np.cumsum(covered[:-1]) > 0)
+    if held == size:
+        return passed[:-1]
+    starts = np.flatnonzero(passed[:-1] & passed[1:])
+    starts = starts[starts + size <= len(words.starts)]
+    starts = starts[words.piece[starts] == words.piece[starts + size - 1]]
+    promising = np.zeros(len(words.starts), bool)
+    promising[starts] = True
+    return promising
+
+
+def _pairs(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Hashes of all pairs of neighbouring words that may both be frequent."""
+    words = Words(data, offsets)
+    first = np.flatnonzero(_promising(words, 2, frequent, 1))
+    return words.hash.ranges(words.starts[first], words.ends[first + 1])
+
+
+def _covered(promising: np.ndarray, size: int) -> np.ndarray:
+    """The words within the phrases of ``size`` words that start where ``promising`` is true."""
+    starts = np.flatnonzero(promising)
+    edges = np.zeros(len(promising) + 1, np.int64)
+    edges[starts] += 1
+    edges[starts + size] -= 1
+    return np.flatnonzero(np.cumsum(edges[:-1]) > 0)
 
 
-def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray | None, held: int) -> Iterator[pa.RecordBatch]:
     """``lang``, ``phrase`` and ``a`` of the phrases of each shard; the empty phrase counts all words."""
     for batch, data, offsets in buffers.chunks(batches, SHARD_BYTES):
         languages = pc.dictionary_encode(batch.column("lang"))
@@ -146,7 +170,8 @@ def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray |
         if frequent is None:
             totals = np.bincount(spoken, minlength=len(names))
             yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names), pa.large_string()), pa.array(totals)], ["lang", "phrase", "a"])
-        at = _promising(words, size, frequent)
+        promising = _promising(words, size, frequent, held)
+        at = _covered(promising, size)
         if not len(at):
             continue
         hashes = words.hash.ranges(words.starts[at], words.ends[at]) + spoken[at].astype(np.uint64)
@@ -158,6 +183,9 @@ def _count(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray |
         sequence[place], word_at[place] = ids, at
         found, counts = ShardIndex(sequence, size).phrases(size)
         first = word_at[found]
+        # Two promising phrases side by side have others between them.
+        likely = promising[first]
+        first, counts = first[likely], counts[likely]
         yield pa.RecordBatch.from_arrays(
             [names.take(pa.array(spoken[first])), words.text(first, size), pa.array(counts.astype(np.int64))], ["lang", "phrase", "a"])
 
@@ -179,8 +207,15 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     context, found, frequent = docs.sparkSession.sparkContext, [], None
     for size in range(1, max_words + 1):
+        held = size - 1
         shared = context.broadcast(frequent)
-        counted = texts.mapInArrow(lambda batches, size=size, shared=shared: _count(batches, size, shared.value),
+        if size == 2:
+            # No more pairs can be frequent than this share of all words.
+            frequent = repeat_filter.repeated_only(
+                texts, lambda data, offsets, shared=shared: _pairs(data, offsets, shared.value),
+                bits=n_words // max(min_count, 1) * FILTER_BITS, times=max(min_count, 1))
+            held, shared = size, context.broadcast(frequent)
+        counted = texts.mapInArrow(lambda batches, size=size, shared=shared, held=held: _count(batches, size, shared.value, held),
                                    "lang string, phrase string, a long")
         summed = counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
         level = checkpointed(summed.where((F.col("a") >= min_count) | (F.col("phrase") == "")))
@@ -189,6 +224,8 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
         known = phrases.count()
         if not known:
             break
+        if size == 1:
+            n_words = level.where("phrase = ''").agg(F.sum("a")).first()[0]
         # The filter keeps what comes twice, so each phrase is sent twice.
         frequent = repeat_filter.repeated_only(
             phrases, lambda data, offsets: np.repeat(buffers.RollingHash(data).ranges(offsets[:-1], offsets[1:]), 2),

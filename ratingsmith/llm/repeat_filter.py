@@ -85,11 +85,11 @@ def twice_seen(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np
     return _collected(marked.repartition("slice").mapInArrow(_merge, "slice long, twice binary"), n_slices)
 
 
-def _send(batches: Iterator[pa.RecordBatch], hashes_of: Callable, n_slices: int) -> Iterator[pa.RecordBatch]:
-    """For each slice the prints of this task's hashes, at most two of each hash."""
+def _send(batches: Iterator[pa.RecordBatch], hashes_of: Callable, n_slices: int, times: int) -> Iterator[pa.RecordBatch]:
+    """For each slice the prints of this task's hashes, each as often as it came, ``times`` at most."""
     seen = [hashes_of(data, offsets) for _, data, offsets in buffers.chunks(batches)]
     hashes, counts = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_counts=True)
-    hashes = np.repeat(hashes, np.minimum(counts, 2))
+    hashes = np.repeat(hashes, np.minimum(counts, times))
     slices, prints = hashes % np.uint64(n_slices), _prints(hashes)
     order = np.argsort(slices, kind="stable")
     present, first = np.unique(slices[order], return_index=True)
@@ -97,28 +97,31 @@ def _send(batches: Iterator[pa.RecordBatch], hashes_of: Callable, n_slices: int)
     yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int64)), pa.array(packed, pa.binary())], ["slice", "prints"])
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices with the bits of every print that came more than once."""
+def _repeated(batches: Iterator[pa.RecordBatch], times: int) -> Iterator[pa.RecordBatch]:
+    """Slices with the bits of every print that came at least ``times`` times."""
     sent: dict[int, list[bytes]] = {}
     for batch in batches:
         for k, prints in zip(*(c.to_pylist() for c in batch.columns)):
             sent.setdefault(k, []).append(prints)
     for k, parts in sent.items():
         prints, counts = np.unique(np.frombuffer(b"".join(parts), np.uint32), return_counts=True)
-        if (counts > 1).any():
-            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([_bitmap(_bits(prints[counts > 1]))], pa.binary())], ["slice", "twice"])
+        often = prints[counts >= times]
+        if len(often):
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([_bitmap(_bits(often))], pa.binary())], ["slice", "twice"])
 
 
-def repeated_only(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray], bits: int | None = None) -> np.ndarray:
+def repeated_only(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray], bits: int | None = None,
+                  times: int = 2) -> np.ndarray:
     """A filter like that of ``twice_seen`` for texts with many hashes, most of them unique.
 
     Tasks send 4 bytes a hash instead of filters, so the shuffle grows with
     the text alone, and unique hashes take no room in the filter.  ``bits``
-    is its size where the number of repeated hashes is known.
+    is its size where the number of repeated hashes is known.  A hash counts
+    as repeated if it comes at least ``times`` times.
     """
     n_slices = (filter_bits(docs) if bits is None else min(max(bits, MIN_BITS), MAX_BITS)) // SLICE_BITS
-    sent = docs.select("text").mapInArrow(lambda x: _send(x, hashes_of, n_slices), "slice long, prints binary")
-    return _collected(sent.repartition("slice").mapInArrow(_repeated, "slice long, twice binary"), n_slices)
+    sent = docs.select("text").mapInArrow(lambda x: _send(x, hashes_of, n_slices, times), "slice long, prints binary")
+    return _collected(sent.repartition("slice").mapInArrow(lambda x: _repeated(x, times), "slice long, twice binary"), n_slices)
 
 
 def _collected(slices: DataFrame, n_slices: int) -> np.ndarray:

@@ -7,9 +7,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from ratingsmith.llm import license_scan, phrase_mining, prefix_trie
+from ratingsmith.llm import license_scan, phrase_mining, prefix_trie, repeat_filter
 
 
 def lower(text):
@@ -57,6 +58,19 @@ def test_collocations_equal_a_full_count(spark, top):
     assert not phrase_mining.collocations(docs.where("false")).collect()
 
 
+def test_rare_pairs_of_frequent_words_are_not_sent(spark):
+    draw = random.Random(8)
+    # Made up for the test: every word is frequent, and so is one pair of them alone.
+    texts = [" ".join(["good", "morning"] + [f"w{draw.randrange(300)}" for _ in range(100)]) for _ in range(100)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    words = repeat_filter.repeated_only(docs, lambda data, offsets: phrase_mining.Words(data, offsets).phrases(1)[1], times=10)
+    pairs = repeat_filter.repeated_only(docs, lambda data, offsets: phrase_mining._pairs(data, offsets, words), times=10)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 100, "text": texts})
+    sent = [row for part in phrase_mining._count(iter([batch]), 2, pairs, 2) for row in part.to_pylist()]
+    assert {"lang": "en", "phrase": "good morning", "a": 100} in sent
+    assert len(sent) < 20
+
+
 # ------------------------------------------------------------------ licences
 
 COUNTED = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
