@@ -21,7 +21,8 @@ def variant_groups(item_vectors: DataFrame, ratings: DataFrame, threshold: float
     ``main_product_id`` (its most rated product, ties to the lower id) and
     ``members``.  Products without a close neighbour have no row.
     """
-    links = pairs_above(item_vectors, threshold).where("product_id < neighbor_id")
+    # Many near-identical products have a link for every two of them, so only those that connect a group are returned.
+    links = pairs_above(item_vectors, threshold, connecting=True).where("product_id < neighbor_id")
     found = connected_components(links.select(F.col("product_id").alias("a"), F.col("neighbor_id").alias("b")))
     members = checkpointed(found.select(F.col("node").alias("product_id"), F.col("component").alias("group_id")))
     rated = members.join(rating_counts(ratings), "product_id", "left")

@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 import pytest
 
 from ratingsmith.operators import variants
+from ratingsmith.operators.blocks import pairs_above
+from ratingsmith.operators.components import connected_components
 from ratingsmith.operators.online_quality import numbered_events
 from ratingsmith.plans import events, online, related, release, streams
 from ratingsmith.sources import tables
@@ -37,6 +39,19 @@ def test_a_long_chain_is_one_group(spark):
     assert variants.variant_groups(vectors.where("product_id > 40"), ratings).collect() == []
 
 
+@pytest.mark.parametrize("block_rows", [1000, 60, 12])
+def test_connecting_pairs_are_few_and_keep_the_groups(spark, block_rows):
+    """Three directions with 100 near-identical vectors each have some 15,000 links."""
+    vectors = spark.createDataFrame([(i, [1.0 if i % 3 == d else i / 10_000 for d in range(3)]) for i in range(300)],
+                                    "product_id long, features array<float>")
+    assert pairs_above(vectors, 0.9, block_rows=block_rows).count() == 3 * 100 * 99
+    pairs = pairs_above(vectors, 0.9, block_rows=block_rows, connecting=True).where("product_id < neighbor_id")
+    if block_rows == 1000:
+        assert pairs.count() == 297
+    groups = connected_components(pairs.selectExpr("product_id AS a", "neighbor_id AS b")).collect()
+    assert sorted((r.node, r.component) for r in groups) == [(i, i % 3) for i in range(300)]
+
+
 def test_trending_stream_matches_sql(spark, odd_dir, sf0001):
     for data_dir in (odd_dir, sf0001):
         want = duck_for(data_dir).execute(events.TRENDING_NOW_SQL).fetchall()
